@@ -25,12 +25,15 @@ def parse_wall_time(spark: SparkSession, text: Column, zone: str) -> Column:
     """Instant of strict ``yyyy-MM-dd HH:mm:ss`` text read as wall time in ``zone``.
 
     NULL for anything else: other layouts, unpadded fields, impossible dates.
+    Text is parsed in the session zone; a zone conversion is added only when
+    ``zone`` differs from it.
     """
     sz = session_zone(spark)
     parsed = F.try_to_timestamp(text, F.lit(WALL_FORMAT))
-    wall = parsed.cast("timestamp_ntz")
-    instant = F.convert_timezone(F.lit(zone), F.lit(sz), wall).cast("timestamp")
-    return F.when(text.rlike(WALL_PATTERN), instant)
+    if zone != sz:
+        parsed = F.convert_timezone(F.lit(zone), F.lit(sz),
+                                    parsed.cast("timestamp_ntz")).cast("timestamp")
+    return F.when(text.rlike(WALL_PATTERN), parsed)
 
 
 def format_wall_time(spark: SparkSession, ts: Column, zone: str) -> Column:

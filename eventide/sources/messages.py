@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.staging import computed_once
+
 # The variant names and the tag field that selects among them.
 TAG_FIELD = "type"
 VARIANTS = ("SampleBean", "SampleBean2", "SampleBean3")
@@ -96,7 +98,7 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     reason = (F.when(~F.col("_object"), F.lit("json"))
               .when(t.isNull() | ~t.isin(*VARIANTS), F.lit("tag"))
               .when(~fields_ok, F.lit("field")))
-    return staged.select(
+    return computed_once(staged.select(
         *messages.columns,
         F.when(F.col("_object"), t).alias("type"),
         F.when(bean12, F.col("_first_s")).alias("first_str"),
@@ -105,7 +107,7 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(bean12, F.col("_third")).alias("third"),
         F.when(bean12, F.col("_third_offset")).alias("third_offset"),
         F.when(t == "SampleBean2", F.col("_fourth")).alias("fourth"),
-        reason.alias("reason"))
+        reason.alias("reason")))
 
 
 def first_as_text() -> Column:

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.times import WALL_PATTERN, parse_wall_time
+from eventide.functions.staging import computed_once
+from eventide.functions.times import parse_wall_time
 
 FIELDS = ["ride_id", "kind", "start_time", "end_time", "start_lon", "start_lat", "end_lon",
           "end_lat", "passenger_cnt", "taxi_id", "driver_id"]
@@ -49,17 +50,19 @@ def parse_ride_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Typed ride columns plus ``reason`` (NULL for a valid line).
 
     ``lines`` has ``file_name``, ``line_no`` and ``line``; hidden files are
-    dropped here.
+    dropped here. The line is split once; fields past the end are NULL.
     """
-    parts = F.split(F.regexp_replace("line", r",+\z", ""), ",", -1)
     shown = lines.where(visible(F.col("file_name")))
-    f = [parts.getItem(i) for i in range(len(FIELDS))]
-    typed = shown.select(
-        "file_name", "line_no", "line", F.size(parts).alias("_n"),
+    split = shown.withColumn("_parts", F.split(F.regexp_replace("line", r",+\z", ""), ",", -1))
+    texts = split.select("file_name", "line_no", "line", F.size("_parts").alias("_n"),
+                         *[F.get(F.col("_parts"), i).alias(f"_f{i}") for i in range(len(FIELDS))])
+    f = [F.col(f"_f{i}") for i in range(len(FIELDS))]
+    typed = texts.select(
+        "file_name", "line_no", "line", "_n",
         _integer(f[0], "bigint").alias("ride_id"),
         F.when(f[1] == "START", True).when(f[1] == "END", False).alias("is_start"),
-        F.when(f[2].rlike(WALL_PATTERN), parse_wall_time(spark, f[2], "UTC")).alias("start_time"),
-        F.when(f[3].rlike(WALL_PATTERN), parse_wall_time(spark, f[3], "UTC")).alias("end_time"),
+        parse_wall_time(spark, f[2], "UTC").alias("start_time"),
+        parse_wall_time(spark, f[3], "UTC").alias("end_time"),
         *[_coordinate(f[4 + i]).alias(c) for i, c in enumerate(COORDS)],
         _integer(f[8], "smallint").cast("int").alias("passenger_cnt"),
         _integer(f[9], "bigint").alias("taxi_id"),
@@ -69,7 +72,7 @@ def parse_ride_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     for name in FIELDS:
         col = "is_start" if name == "kind" else name
         reason = reason.when(F.col(col).isNull(), F.lit(name))
-    return typed.withColumn("reason", reason).drop("_n")
+    return computed_once(typed.withColumn("reason", reason).drop("_n"))
 
 
 def valid_rides(parsed: DataFrame) -> DataFrame:

@@ -45,8 +45,22 @@ def word_totals(words: DataFrame, word_col: str = "token") -> DataFrame:
 
 
 def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final count per whitespace token (empty tokens included)."""
-    return word_totals(whitespace_tokens(spark, data_dir))
+    """Final count per whitespace token, from lines read as a stream.
+
+    The stream's totals are emitted per batch in update mode into a keyed
+    table; the table after the last batch holds the final counts.
+    """
+    from eventide.session import run_folder
+    from eventide.streaming.runner import drain
+    from eventide.streaming.sinks import KeyedUpsertSink
+    from eventide.streaming.words import whitespace_word_totals
+    from eventide.tables import read_table_stream
+
+    folder = run_folder(spark, "socket-word-count")
+    sink = KeyedUpsertSink(f"{folder}/table", ["word"])
+    drain(whitespace_word_totals(read_table_stream(spark, data_dir, "text_lines")), sink,
+          f"{folder}/checkpoint", mode="update")
+    return sink.read(spark)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,11 +56,15 @@ class KeyedUpsertSink:
         (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        """The table: per key, the row of the latest batch (before
+        ``before_batch`` when given); None before the first batch."""
         try:
             rows = spark.read.parquet(self.folder)
         except Exception:
             return None
+        if before_batch is not None:
+            rows = rows.where(F.col("_batch") < before_batch)
         latest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
         return (rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
                 .drop("_rank", "_batch", "batch"))

@@ -43,6 +43,12 @@ def sliding_key_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read(spark)
 
 
+def sliding_sums_stream(pairs: DataFrame, lateness: str = "10 seconds") -> DataFrame:
+    """Streaming sliding sums in update mode; state older than ``lateness``
+    behind the latest arrival is dropped."""
+    return sliding_sums(pairs.withWatermark("arrival_ts", lateness))
+
+
 def key_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and distinct arrival instant: running sum and row count.
 

@@ -46,11 +46,26 @@ def min_max_by_window_end(kept: DataFrame, window_ms: int) -> DataFrame:
             .select("sensor_id", "min_temp", "max_temp", "end_ms"))
 
 
-def sensor_min_max_5s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lowest and highest temperature per sensor and 5 s window, late rows dropped."""
+def sensor_min_max_5s_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form: min and max per sensor and 5 s window, late rows dropped."""
     return min_max_by_window_end(kept_readings(readings(spark, data_dir), 5_000), 5_000)
 
 
+def sensor_min_max_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live sensor job: readings read as a stream, each 5 s window
+    appended once when it closes, open windows flushed at end of input."""
+    from eventide.session import run_folder
+    from eventide.streaming.runner import drain
+    from eventide.streaming.sensors import SensorWindowJob
+    from eventide.tables import read_table_stream
+
+    folder = run_folder(spark, "sensor-min-max")
+    job = SensorWindowJob(f"{folder}/job")
+    drain(read_table_stream(spark, data_dir, "readings"), job, f"{folder}/checkpoint")
+    job.flush(spark)
+    return job.read(spark)
+
+
 def _event_windows(kept: DataFrame, size: str, aggs) -> DataFrame:
     return time_window_aggregate(kept, ["sensor_id"], F.timestamp_millis("ts_ms"), size, aggs)
 

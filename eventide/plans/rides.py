@@ -33,6 +33,32 @@ def ride_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rides(parsed_ride_log(spark, data_dir))
 
 
+def ingest_ride_log_stream(spark: SparkSession, data_dir: str):
+    """Read the ride log once as a stream; write the rides and rejects tables.
+
+    Returns the sink, whose ``rides`` and ``rejects`` folders hold the result.
+    """
+    from eventide.session import run_folder
+    from eventide.streaming.ingest import RideIngestSink
+    from eventide.streaming.runner import drain
+    from eventide.tables import read_table_stream
+
+    folder = run_folder(spark, "ride-ingest")
+    sink = RideIngestSink(f"{folder}/out")
+    drain(read_table_stream(spark, data_dir, "ride_log"), sink, f"{folder}/checkpoint")
+    return sink
+
+
+def ride_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingestion job as a stream: the rides table it writes."""
+    return ingest_ride_log_stream(spark, data_dir).rides.read(spark)
+
+
+def ride_starts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live long-rides job: START events of the streamed ride log."""
+    return ride_log_ingest_stream(spark, data_dir).where(F.col("is_start"))
+
+
 def ride_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid lines of visible files with the first failing field."""
     return ride_rejects(parsed_ride_log(spark, data_dir))

@@ -110,12 +110,31 @@ def csv_pairs(scanned: DataFrame) -> DataFrame:
         arrow(F.col("value"), F.col("m.value")).alias("matched"))
 
 
-def csv_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence experiment over the registered CSV signal table."""
+def csv_followed_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the sequence experiment over the registered CSV table."""
     signal_csv_scan(spark, data_dir)
     return csv_pairs(spark.table(SIGNAL_TABLE))
 
 
+def csv_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence experiment: the CSV lines are scanned as a stream, the
+    typed rows registered as a (streaming) view, and A-then-C pairs found
+    per id with keyed state that carries open A rows across batches."""
+    from eventide.session import run_folder
+    from eventide.streaming.runner import drain
+    from eventide.streaming.sequences import followed_by_in_arrival
+    from eventide.streaming.sinks import BatchFolderSink
+    from eventide.tables import read_table_stream
+
+    register(scan_signal_csv(read_table_stream(spark, data_dir, "signal_csv")), SIGNAL_TABLE)
+    typed = (spark.table(SIGNAL_TABLE).withColumn("kind", F.trim("kind"))
+             .withColumn("value", F.trim("value")))
+    folder = run_folder(spark, "csv-followed-by")
+    sink = BatchFolderSink(f"{folder}/out")
+    drain(followed_by_in_arrival(typed), sink, f"{folder}/checkpoint")
+    return sink.read(spark)
+
+
 _NEXT_C = """
 SELECT id, seq, ts, kind, value,
        first_value(CASE WHEN kind = 'C' THEN {'seq': seq, 'ts': ts, 'value': value} END IGNORE NULLS)

@@ -208,3 +208,46 @@ def ride_timeout_stream(rides: DataFrame, limit_minutes: int = 120,
 
     return prepared.groupBy("ride_id").applyInPandasWithState(
         step, RIDE_OUT, RIDE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+# ------------------------------------------------------- arrival-order pairs
+
+PAIR_OUT = "id int, start_file string, start_line long, matched string"
+PAIR_STATE = "files array<string>, lines array<long>, vals array<string>"
+
+
+def followed_by_in_arrival(rows: DataFrame, start: str = "A", end: str = "C") -> DataFrame:
+    """Streaming A-then-C per id with no time bound, rows ordered by
+    (file_name, line_no): files arrive whole and in name order.
+
+    State per id: the open A rows. A C closes all of them; an A that never
+    meets a C stays open and emits nothing.
+    """
+    prepared = rows.where(F.col("kind").isin(start, end)).select(
+        "id", "file_name", "line_no", "kind", "value")
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (key_id,) = key
+        files, lines, vals = (list(x) for x in state.get) if state.exists else ([], [], [])
+        new = _frames(batches)
+        out = []
+        if len(new):
+            for row in new.sort_values(["file_name", "line_no"]).itertuples(index=False):
+                if row.kind == start:
+                    files.append(row.file_name)
+                    lines.append(int(row.line_no))
+                    vals.append(row.value)
+                else:
+                    for f, ln, v in zip(files, lines, vals):
+                        matched = None if v is None or row.value is None else f"{v} => {row.value}"
+                        out.append((key_id, f, ln, matched))
+                    files, lines, vals = [], [], []
+        if files:
+            state.update((files, lines, vals))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["id", "start_file", "start_line", "matched"])
+
+    return prepared.groupBy("id").applyInPandasWithState(
+        step, PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)

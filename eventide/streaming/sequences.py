@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 def _frames(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """The group's new rows as one frame; no copy when they came in one batch."""
     parts = [p for p in rows if len(p)]
+    if len(parts) == 1:
+        return parts[0]
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
@@ -172,15 +175,18 @@ def ride_timeout_stream(rides: DataFrame, limit_minutes: int = 120,
             files, lines, starts, taxis, drivers, ends = [], [], [], [], [], []
         if not state.hasTimedOut:
             new = _frames(rows)
-            for row in new.itertuples(index=False):
-                if row.is_start:
-                    files.append(row.file_name)
-                    lines.append(int(row.line_no))
-                    starts.append(int(row.event_us))
-                    taxis.append(int(row.taxi_id))
-                    drivers.append(int(row.driver_id))
-                else:
-                    ends.append(int(row.event_us))
+            if len(new):
+                cols = new[["is_start", "file_name", "line_no", "event_us", "taxi_id",
+                            "driver_id"]].to_dict("list")
+                for is_s, f, ln, ev, tx, dr in zip(*cols.values()):
+                    if is_s:
+                        files.append(f)
+                        lines.append(int(ln))
+                        starts.append(int(ev))
+                        taxis.append(int(tx))
+                        drivers.append(int(dr))
+                    else:
+                        ends.append(int(ev))
         wm_us = state.getCurrentWatermarkMs() * 1000
         end_arr = np.sort(np.array(ends, dtype="int64"))
         out, keep = [], []

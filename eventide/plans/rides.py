@@ -139,6 +139,15 @@ def ride_timeouts_per_taxi_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("timeout_share", F.col("timeouts") / F.col("starts")))
 
 
+def ride_timeouts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of start time: valid starts and those that timed out."""
+    starts = starts_with_end(ride_log_ingest(spark, data_dir))
+    return (starts.groupBy(floor_instant(F.col("start_time"), HOUR_US).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("starts"),
+                 F.count(F.when(F.col("m").isNull(), 1)).alias("timeouts"))
+            .withColumn("timeout_share", F.col("timeouts") / F.col("starts")))
+
+
 _RIDE_FIELDS_SQL = r"""
 SELECT file_name, line_no, line, p, len(p) AS n,
        CASE WHEN regexp_matches(p[1], '^[+-]?[0-9]+$') THEN TRY_CAST(p[1] AS BIGINT) END AS ride_id,
@@ -224,3 +233,10 @@ SELECT taxi_id, CAST(start_time AS DATE) AS day, count(*) AS starts,
        count(*) FILTER (WHERE end_time IS NULL) / count(*) AS timeout_share
 FROM ({_START_END_SQL}) GROUP BY 1, 2
 """
+
+RIDE_TIMEOUTS_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', start_time) AS hour_start, count(*) AS starts,
+       count(*) FILTER (WHERE end_time IS NULL) AS timeouts,
+       count(*) FILTER (WHERE end_time IS NULL) / count(*) AS timeout_share
+FROM ({_START_END_SQL}) GROUP BY 1
+"""

@@ -135,6 +135,19 @@ def late_readings_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("late_share", F.col("n_late") / F.col("n_rows")))
 
 
+def late_readings_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute of arrival: readings received, dropped as late by the 5 s
+    window job, and the late share; a view of how disorder varies in time."""
+    from eventide.functions.times import floor_instant
+
+    flagged = with_late_flag(readings(spark, data_dir), F.col("ts_ms"), arrival_order(),
+                             LATE_BOUND_MS, 5_000)
+    return (flagged.groupBy(floor_instant(F.col("arrival_ts"), 60_000_000).alias("minute"))
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count(F.when(F.col("late"), 1)).alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_rows")))
+
+
 WINDOW_ROWS_SCHEMA = ("sensor_id string, min_temp double, max_temp double, min_nan boolean, "
                       "max_nan boolean, end_ms bigint, n_rows bigint")
 
@@ -273,6 +286,12 @@ SELECT sensor_id, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
 FROM ({_late_sql(5000)}) GROUP BY sensor_id
 """
 
+LATE_READINGS_PER_MINUTE_SQL = f"""
+SELECT make_timestamp(epoch_us(arrival_ts) // 60000000 * 60000000) AS minute, count(*) AS n_rows,
+       count(*) FILTER (WHERE late) AS n_late, count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM ({_late_sql(5000)}) GROUP BY 1
+"""
+
 SENSOR_PROCESSING_TIME_MIN_MAX_SQL = """
 SELECT sensor_id, min(temperature) AS min_temp, max(temperature) AS max_temp,
        (epoch_us(arrival_ts) // 5000000 + 1) * 5000 AS end_ms

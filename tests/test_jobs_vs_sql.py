@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB running it.
+"""Every job whose result is also stated in SQL gives the same rows as DuckDB running that SQL.
 
 Runs over the smallest shared table set and over the odd set (NULLs,
 repeated rows, repeated keys).

@@ -7,7 +7,6 @@ import json
 import os
 import re
 
-from pyspark.sql import functions as F
 
 from eventide.plans import messages, rides
 from eventide.sources.rides import parse_ride_lines
@@ -41,7 +40,7 @@ def _reject_constant(name):
 
 
 def decode(value):
-    """Reference decoder: a tuple of decoded fields, or the reject reason."""
+    """Plain-Python decoder: a tuple of decoded fields, or the reject reason."""
     try:
         doc = json.loads(value, parse_constant=_reject_constant)
     except ValueError:

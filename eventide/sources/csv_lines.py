@@ -55,8 +55,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Line numbers come from one task per file, so files are read unsplit.
     """
-    return (spark.read.option("wholetext", "true").text(path)
-            .select(F.input_file_name().alias("file_name"), F.col("value").alias("text"))
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
             .select("file_name", F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n"))
                     .alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))

@@ -106,3 +106,34 @@ def window_process(df: DataFrame, keys: Sequence[str], time_col: str, size_ms: i
             yield fn(carry)
 
     return parted.mapInPandas(run, schema)
+
+
+def count_window_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                      size: int, slide: int | None = None) -> DataFrame:
+    """Count windows over any values, per key in ``order``.
+
+    Tumbling (``slide`` None): one row per full window of ``size`` rows,
+    numbered from 1, with the sum of ``value``; a partial last window is
+    never emitted. Sliding: every ``slide`` rows (ordinal k = slide, 2 slide,
+    ... up to the key's row count), the sum over the last ``size`` rows up to
+    k; early windows are short. Each row's ordinal comes from the blocked
+    running count, so a hot key is not ordered in one task; each row feeds
+    at most ``ceil(size / slide)`` windows.
+    """
+    from eventide.operators.scans import running_aggregate
+
+    keys = list(keys)
+    ranked = running_aggregate(df, keys, order, {"_ord": ("count", F.lit(1))})
+    if slide is None:
+        numbered = ranked.withColumn("window_no", F.floor((F.col("_ord") - 1) / size) + 1)
+        return (numbered.groupBy(*keys, "window_no")
+                .agg(F.sum(value).alias("sum"), F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") == size).drop("_n")
+                .withColumn("window_no", F.col("window_no").cast("bigint")))
+    first = (F.ceil(F.col("_ord") / F.lit(slide)) * F.lit(slide)).cast("bigint")
+    last = (F.floor((F.col("_ord") + F.lit(size - 1)) / F.lit(slide)) * F.lit(slide)).cast("bigint")
+    spread = ranked.select(*keys, value, F.explode(F.sequence(first, last, F.lit(slide).cast("bigint")))
+                           .alias("ordinal"))
+    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    sums = spread.groupBy(*keys, "ordinal").agg(F.sum(value).alias("sum"))
+    return sums.join(totals, keys).where(F.col("ordinal") <= F.col("_rows")).drop("_rows")

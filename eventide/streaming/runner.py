@@ -51,3 +51,20 @@ def drain(df: DataFrame, sink: Sink, checkpoint: str, mode: str = "append") -> N
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited text from a socket as a stream of ``line``.
+
+    Not replayable: a restart loses what the socket sent before.
+    """
+    from pyspark.sql import functions as F
+
+    return (spark.readStream.format("socket").option("host", host).option("port", port).load()
+            .select(F.col("value").alias("line")))
+
+
+def start_console(df: DataFrame, mode: str = "update", rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch's rows to the console (for interactive use)."""
+    return (df.writeStream.format("console").outputMode(mode)
+            .option("numRows", rows).option("truncate", "false").start())

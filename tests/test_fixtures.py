@@ -199,3 +199,19 @@ def test_count_windows(spark, tmp_path):
     assert sliding == [(4, 4), (8, 8), (12, 12), (16, 12), (20, 12), (24, 12)]
     running = max(r["count"] for r in words.word_running_totals(spark, folder).collect())
     assert running == 27
+
+
+def test_count_window_sums_over_values(spark):
+    from eventide.operators.windows import count_window_sums
+
+    rows = [(1, i, i) for i in range(1, 6)] + [(2, i, 10) for i in range(1, 3)]
+    df = spark.createDataFrame(rows, "k int, pos int, v int")
+    tumbling = sorted((r.k, r.window_no, r["sum"]) for r in
+                      count_window_sums(df, ["k"], [F.col("pos")], "v", 2).collect())
+    assert tumbling == [(1, 1, 3), (1, 2, 7), (2, 1, 20)]
+    sliding = sorted((r.k, r.ordinal, r["sum"]) for r in
+                     count_window_sums(df, ["k"], [F.col("pos")], "v", 3, slide=2).collect())
+    assert sliding == [(1, 2, 3), (1, 4, 9), (2, 2, 20)]
+    running = sorted(r.s for r in running_aggregate(
+        df.where("k = 1"), ["k"], [F.col("pos")], {"s": ("sum", F.col("v"))}).collect())
+    assert running == [1, 3, 6, 10, 15]

@@ -32,7 +32,7 @@ def packed(values: np.ndarray) -> bytes:
 
 def unpacked(data: bytes) -> np.ndarray:
     width = data[0]
-    out = np.zeros((len(data) // width, 8), np.uint8)
+    out = np.zeros(((len(data) - 1) // width, 8), np.uint8)
     out[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, width)
     return out.view("<u8").ravel()
 

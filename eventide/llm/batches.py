@@ -46,7 +46,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     if len(words) < size:
         return np.empty(0, np.uint64)
     with np.errstate(over="ignore"):
-        out, width = mixed(words, 7), 1
+        out, width = words, 1
         done, result = 0, None
         power = MULTIPLIER  # MULTIPLIER ** width
         while True:

@@ -3,8 +3,10 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches
 ``threshold``. Documents meet in tiles: of a set's shingles, the
 ``KEYS`` with the smallest hashes name its tiles, and a size band keeps sets
-apart whose sizes alone rule out a link. Two sets at the threshold share none
-of those keys with probability below 0.25 ** KEYS, under 1e-14. In a tile, hashed
+apart whose sizes alone rule out a link. Two sets at the threshold share
+about three quarters of those keys, and fewer than ``LEAST_KEYS`` with a
+probability below 1e-9; a set that shares fewer with all others together has no
+link. In a tile, hashed
 bitmaps bound the overlap from above, and pairs that pass are intersected
 exactly. Tiles are of bounded size: larger groups are split into chunks, and
 each pair of chunks is a tile.
@@ -32,6 +34,8 @@ from eventide.tables import read_table
 SHINGLE = 5
 THRESHOLD = 0.75
 KEYS = 24
+LEAST_KEYS = 4
+SMALL_SET = 32
 TILE_ROWS = 500
 
 
@@ -39,7 +43,8 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles, given its words' hashes."""
     if 0 < len(words) < size:
         return mixed(window_hashes(words, len(words)), len(words))
-    return np.unique(window_hashes(words, size))
+    hashes = np.sort(window_hashes(words, size))
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
@@ -82,7 +87,7 @@ def _signatures(size: int):
             sets = [shingles(t) for t in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([int(mixed(s, 1).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
+                pa.array([int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
                 pa.array([int(mixed(s, 2).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
                 pa.array([s[:KEYS].view(np.int64) for s in sets], pa.list_(pa.int64())),
                 pa.array([bitmap(s).tobytes() if len(s) else b"" for s in sets], pa.binary()),
@@ -92,7 +97,7 @@ def _signatures(size: int):
 
 
 def _link(size: int, t: float):
-    """Tiles with texts to links: each row to the smallest id it is connected with."""
+    """Tiles with texts to links: each label to the smallest one it is connected with."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = _shingler(size)
         for tile in sorted_groups(batches, "tile"):
@@ -115,8 +120,8 @@ def _link(size: int, t: float):
                                 more = np.flatnonzero(waiting & (labels == labels[j]))
                                 waiting[more] = False
                                 found += more.tolist()
-                least = ids[found].min()
-                links += [(x, least) for x in {*ids[found].tolist(), *labels[found].tolist()} if x != least]
+                least = labels[found].min()
+                links += [(x, least) for x in {*labels[found].tolist()} if x != least]
             if links:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["u", "v"])
@@ -200,7 +205,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # One tile per document, that of its smallest shared key. The group's first
     # document is in every chunk, so that the chunks of a group of copies join up.
     chunks = F.ceil(F.col("m") / TILE_ROWS).cast("int")
-    own = postings.groupBy("id").agg(F.min(F.struct("key", "m", "pivot")).alias("g")).select("id", "g.*")
+    own = (postings.groupBy("id").agg(F.min(F.struct("key", "m", "pivot")).alias("g"), F.count("*").alias("keys"),
+                                      F.first("n").alias("n"))
+           .where((F.col("keys") >= LEAST_KEYS) | (F.col("n") < SMALL_SET)).select("id", "g.*"))
     placed = own.select("id", _tile(F.col("key"), F.pmod("id", chunks)))
     pivots = own.select(F.col("pivot").alias("id"), "key", "m").distinct().select(
         "id", "key", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("c")).select("id", _tile(F.col("key"), F.col("c")))
@@ -211,7 +218,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # Groups still in several parts: all their tiles, by bitmaps first.
     labels = links.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("label"))
-    labelled = postings.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    labelled = postings.join(own.select("id"), "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     band = F.floor(F.log("n") / F.lit(math.log(1 / threshold) + 1e-9))
     banded = labelled.withColumn("band", F.explode(F.array(band, band + 1)))
     mixed_groups = banded.groupBy("key", "band").agg(

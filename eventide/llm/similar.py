@@ -12,7 +12,7 @@ exactly. Tiles are of bounded size: larger groups are split into chunks, and
 each pair of chunks is a tile.
 
 Documents with equal sets are joined first, then each document is compared in
-one tile with its whole text, and only documents of groups that are still in
+one tile with its whole text, then one document per part of a group, and only documents of groups that are still in
 several parts are compared in all their tiles. Only links of a spanning
 forest leave a tile, so large groups of copies give no pairs.
 """
@@ -216,9 +216,23 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
-    # Groups still in several parts: all their tiles, by bitmaps first.
     labels = links.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("label"))
-    labelled = postings.join(own.select("id"), "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    labelled = (postings.join(own.select("id"), "id").join(labels, "id", "left")
+                .withColumn("label", F.coalesce("label", "id")))
+
+    # Groups of copies may have come apart into a few large labels: one document
+    # of each is compared with those of the others.
+    large = labelled.groupBy("key", "label").agg(F.count("*").alias("rows"), F.min("id").alias("id")).where("rows > 1")
+    meeting = large.groupBy("key").agg(F.count("*").alias("labels")).where("labels > 1")
+    heads = (large.join(meeting, "key").groupBy("label").agg(F.min(F.struct("key", "id", "labels")).alias("g"))
+             .select("label", "g.id", _tile(F.col("g.key"), F.pmod("label", F.ceil(F.col("g.labels") / TILE_ROWS)))))
+    _by_tile(heads.join(docs, "id")).mapInArrow(_link(shingle, threshold), "u long, v long") \
+        .write.parquet(f"{folder}/joined")
+    joined = spark.read.parquet(f"{folder}/joined")
+    merged = joined.groupBy(F.col("u").alias("label")).agg(F.min("v").alias("to"))
+    labelled = labelled.join(merged, "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to")
+
+    # Groups still in several parts: all their tiles, by bitmaps first.
     band = F.floor(F.log("n") / F.lit(math.log(1 / threshold) + 1e-9))
     banded = labelled.withColumn("band", F.explode(F.array(band, band + 1)))
     mixed_groups = banded.groupBy("key", "band").agg(
@@ -232,7 +246,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .mapInArrow(_promising(threshold), "tile long, id long, label long")
     more = _by_tile(hits.join(docs, "id")).mapInArrow(_link(shingle, threshold), "u long, v long")
 
-    components = connected_components(links.union(more))
+    components = connected_components(links.union(joined).union(more))
     reached = (sets.join(components.select(F.col("u").alias("id"), "v"), "id", "left")
                .select("h1", "h2", F.col("n").alias("n"), F.coalesce("v", "id").alias("component_id")))
     return (signed.join(reached, ["h1", "h2", "n"], "left")

@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import session_zone
-
-WALL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exact wall-clock text: four-digit year, two-digit fields, one blank.
-WALL_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+WALL_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 MICROS_PER_MS = 1000
 MS_PER_MINUTE = 60_000
@@ -25,22 +22,17 @@ def parse_wall_time(spark: SparkSession, text: Column, zone: str) -> Column:
     """Instant of strict ``yyyy-MM-dd HH:mm:ss`` text read as wall time in ``zone``.
 
     NULL for anything else: other layouts, unpadded fields, impossible dates.
-    Text is parsed in the session zone; a zone conversion is added only when
-    ``zone`` differs from it.
     """
-    sz = session_zone(spark)
-    parsed = F.try_to_timestamp(text, F.lit(WALL_FORMAT))
-    if zone != sz:
-        parsed = F.convert_timezone(F.lit(zone), F.lit(sz),
-                                    parsed.cast("timestamp_ntz")).cast("timestamp")
-    return F.when(text.rlike(WALL_PATTERN), parsed)
+    wall = F.when(text.rlike(WALL_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when(wall.isNotNull(), F.make_timestamp_ltz(
+        F.year(wall), F.month(wall), F.day(wall), F.hour(wall), F.minute(wall), F.second(wall), F.lit(zone)))
 
 
 def format_wall_time(spark: SparkSession, ts: Column, zone: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` wall time of instant ``ts`` in ``zone``."""
-    sz = session_zone(spark)
-    wall = F.convert_timezone(F.lit(sz), F.lit(zone), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, WALL_FORMAT)
+    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.substring(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string"), 1, 19)
 
 
 def epoch_ms(ts: Column) -> Column:

@@ -70,6 +70,7 @@ def not_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SIGNAL_TABLE = "signal_events"
+STREAM_TABLE = f"{SIGNAL_TABLE}_stream"
 
 
 def scan_signal_csv(lines: DataFrame) -> DataFrame:
@@ -126,8 +127,8 @@ def csv_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventide.streaming.sinks import BatchFolderSink
     from eventide.tables import read_table_stream
 
-    register(scan_signal_csv(read_table_stream(spark, data_dir, "signal_csv")), SIGNAL_TABLE)
-    typed = (spark.table(SIGNAL_TABLE).withColumn("kind", F.trim("kind"))
+    register(scan_signal_csv(read_table_stream(spark, data_dir, "signal_csv")), STREAM_TABLE)
+    typed = (spark.table(STREAM_TABLE).withColumn("kind", F.trim("kind"))
              .withColumn("value", F.trim("value")))
     folder = run_folder(spark, "csv-followed-by")
     sink = BatchFolderSink(f"{folder}/out")

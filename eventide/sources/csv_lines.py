@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A 32-bit integer with optional sign; blanks (spaces, tabs) around it allowed.
-INT_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+INT_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 
 
 def scan_csv_lines(lines: DataFrame, line_col: str, names: list[str], int_fields: set[str],

@@ -26,7 +26,7 @@ from eventide.functions.staging import computed_once
 TAG_FIELD = "type"
 VARIANTS = ("SampleBean", "SampleBean2", "SampleBean3")
 
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})\z"
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 DECODED_COLUMNS = ["type", "first_str", "first_int", "second", "third", "third_offset", "fourth"]
@@ -70,11 +70,12 @@ def offset_time(text: Column) -> tuple[Column, Column]:
     base = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})", 1)
     secs = F.regexp_extract(text, r"^.{16}:(\d{2})", 1)
     frac = F.regexp_extract(text, r"^.{19}\.(\d{1,9})", 1)
-    offset = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})$", 1)
+    offset = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})\z", 1)
     norm = F.concat(base, F.lit(":"), F.when(secs == "", F.lit("00")).otherwise(secs), F.lit("."),
                     F.rpad(F.substring(frac, 1, 6), 6, "0"), offset)
+    written = F.when(F.substring(offset, 2, 5) == "00:00", "Z").otherwise(offset)
     instant = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return F.when(ok, instant), F.when(ok & instant.isNotNull(), offset)
+    return F.when(ok, instant), F.when(ok & instant.isNotNull(), written)
 
 
 def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:

@@ -22,8 +22,8 @@ from eventide.functions.times import parse_wall_time
 FIELDS = ["ride_id", "kind", "start_time", "end_time", "start_lon", "start_lat", "end_lon",
           "end_lat", "passenger_cnt", "taxi_id", "driver_id"]
 COORDS = ["start_lon", "start_lat", "end_lon", "end_lat"]
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 RIDE_COLUMNS = ["file_name", "line_no", "ride_id", "is_start", "start_time", "end_time",
                 "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt", "taxi_id",

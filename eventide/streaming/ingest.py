@@ -13,6 +13,8 @@ partition and offset, so a message delivered twice is stored once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,9 @@ def ride_file_lines(spark: SparkSession, root: str, files_per_batch: int | None
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    name = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + prefix.replace("/", r"\/"), "")
+    prefix = re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", root.rstrip("/")) + "/"
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substring(path, F.instr(path, prefix) + len(prefix), F.length(path))
     return (files.select(name.alias("file_name"), F.col("value").alias("text"))
             .select("file_name", F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n"))
                     .alias("pos", "line"))

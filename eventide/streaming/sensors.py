@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.watermarks import late_for_window, tumbling_end_ms, with_watermark_ms
+from eventide.tables import read_if_written
 
 OUT_SCHEMA = "sensor_id string, min_temp double, max_temp double, end_ms bigint"
 
@@ -35,11 +36,8 @@ class SensorWindowJob:
         self.bound_ms = bound_ms
 
     def _read(self, spark: SparkSession, name: str, before: int | None = None):
-        try:
-            df = spark.read.parquet(f"{self.folder}/{name}")
-        except Exception:
-            return None
-        return df if before is None else df.where(F.col("batch") < before)
+        df = read_if_written(spark, f"{self.folder}/{name}")
+        return df if df is None or before is None else df.where(F.col("batch") < before)
 
     def _max_before(self, spark: SparkSession, batch_id: int):
         progress = self._read(spark, "progress", before=batch_id)

@@ -47,34 +47,36 @@ def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2
     """Streaming form of ``followed_by`` on (id, seq, kind, value, ts)."""
     prepared = (events.where(F.col("kind").isin(start, end) | F.col("kind").isNull())
                 .select("id", "seq", "kind", "value", "ts",
-                        F.unix_millis("ts").alias("ts_ms"))
+                        F.unix_micros("ts").alias("ts_us"))
                 .withWatermark("ts", wait))
 
+    bound_us = bound_ms * 1000
+
     def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (key_id,) = key
         if state.exists:
             seqs, kinds, vals, ts = state.get
             held = pd.DataFrame({"seq": list(seqs), "kind": list(kinds), "value": list(vals),
-                                 "ts_ms": list(ts)})
+                                 "ts_us": list(ts)})
         else:
-            held = pd.DataFrame({"seq": [], "kind": [], "value": [], "ts_ms": []})
+            held = pd.DataFrame({"seq": [], "kind": [], "value": [], "ts_us": []})
         if not state.hasTimedOut:
             new = _frames(rows)
             if len(new):
-                new = new[new["kind"].isin([start, end])][["seq", "kind", "value", "ts_ms"]]
+                new = new[new["kind"].isin([start, end])][["seq", "kind", "value", "ts_us"]]
                 held = pd.concat([held, new], ignore_index=True)
-        held = held.astype({"seq": "int64", "ts_ms": "int64"}).sort_values(["ts_ms", "seq"],
+        held = held.astype({"seq": "int64", "ts_us": "int64"}).sort_values(["ts_us", "seq"],
                                                                           ignore_index=True)
-        wm = state.getCurrentWatermarkMs()
+        wm = state.getCurrentWatermarkMs() * 1000
         out = []
         is_start = (held["kind"] == start).to_numpy()
         is_end = (held["kind"] == end).to_numpy()
-        ts = held["ts_ms"].to_numpy()
-        decided = is_start & (ts + bound_ms <= wm)
+        ts = held["ts_us"].to_numpy()
+        decided = is_start & (ts + bound_us <= wm)
         end_idx = np.flatnonzero(is_end)
         for i in np.flatnonzero(decided):
             j = end_idx[np.searchsorted(end_idx, i, side="right"):]
-            if len(j) and ts[j[0]] < ts[i] + bound_ms:
+            if len(j) and ts[j[0]] < ts[i] + bound_us:
                 a_val, c_val = held.at[i, "value"], held.at[j[0], "value"]
                 matched = None if a_val is None or c_val is None else f"{a_val} => {c_val}"
                 out.append((key_id, int(held.at[i, "seq"]), int(held.at[j[0], "seq"]), matched))
@@ -84,10 +86,10 @@ def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2
         held = held[keep]
         if len(held):
             state.update((held["seq"].tolist(), held["kind"].tolist(), held["value"].tolist(),
-                          held["ts_ms"].tolist()))
-            starts = held[held["kind"] == start]["ts_ms"]
-            wake = (starts.min() + bound_ms) if len(starts) else held["ts_ms"].max() + 1
-            state.setTimeoutTimestamp(int(max(wake, wm + 1)))
+                          held["ts_us"].tolist()))
+            starts = held[held["kind"] == start]["ts_us"]
+            wake = (starts.min() + bound_us) if len(starts) else held["ts_us"].max() + 1
+            state.setTimeoutTimestamp(int(max(wake, wm)) // 1000 + 1)
         else:
             state.remove()
         if out:
@@ -104,16 +106,17 @@ TRIP_STATE = "seq long, kind string, event_us long, arrival_us long"
 
 
 def short_trip_stream(marks: DataFrame, arrival_bound_ms: int = 5_000,
-                      short_minutes: int = 120) -> DataFrame:
+                      short_minutes: int = 120, wait: str = "1 minute") -> DataFrame:
     """Streaming form of ``short_trips`` on timed marks (``event_time`` set).
 
     ``arrival_ts`` is the processing-time clock; a pending start expires
-    ``arrival_bound_ms`` after its arrival.
+    ``arrival_bound_ms`` after its arrival. Rows of one instant may come in
+    several batches, up to ``wait`` behind the newest row.
     """
     prepared = (marks.select("ride_id", "seq", "kind", "arrival_ts",
                              F.unix_micros("event_time").alias("event_us"),
                              F.unix_micros("arrival_ts").alias("arrival_us"))
-                .withWatermark("arrival_ts", "0 seconds"))
+                .withWatermark("arrival_ts", wait))
     bound_us = arrival_bound_ms * 1000
 
     def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

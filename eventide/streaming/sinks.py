@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.tables import read_if_written
+
 Sink = Callable[[DataFrame, int], None]
 
 
@@ -59,9 +61,8 @@ class KeyedUpsertSink:
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
         """The table: per key, the row of the latest batch (before
         ``before_batch`` when given); None before the first batch."""
-        try:
-            rows = spark.read.parquet(self.folder)
-        except Exception:
+        rows = read_if_written(spark, self.folder)
+        if rows is None:
             return None
         if before_batch is not None:
             rows = rows.where(F.col("_batch") < before_batch)

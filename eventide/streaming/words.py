@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import normalised_tokens, whitespace_tokens
 from eventide.streaming.sinks import KeyedUpsertSink
+from eventide.tables import read_if_written
 
 
 def whitespace_word_totals(lines: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ class CountWindowSink:
         self.totals(batch, batch_id)
 
     def read(self, spark):
-        try:
-            return spark.read.parquet(self.windows).drop("batch")
-        except Exception:
+        rows = read_if_written(spark, self.windows)
+        if rows is None:
             return spark.createDataFrame([], "word string, window_no bigint, count bigint")
+        return rows.drop("batch")

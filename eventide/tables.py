@@ -14,17 +14,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, whatever its scheme, and the path in it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def read_if_written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The Parquet rows under ``folder``, or None if the folder does not exist.
+
+    Any other failure to read is an error: a job must not take damaged
+    history for no history.
+    """
+    files, place = _storage(spark, folder)
+    return spark.read.parquet(folder) if files.exists(place) else None
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a file stream source.
 
-    A file stream watches a folder, so the stream reads ``data_dir`` and keeps
-    only files whose name matches the table's; a table written as a folder of
-    part files is read whole.
+    A file stream watches a folder. A table written as a folder of part files
+    is watched itself; for a table in one file, the stream watches
+    ``data_dir`` and keeps only that file.
     """
     schema = read_table(spark, data_dir, name).schema
-    import os
     path = table_path(data_dir, name)
-    if os.path.isdir(path):
+    files, place = _storage(spark, path)
+    if files.getFileStatus(place).isDirectory():
         return spark.readStream.schema(schema).parquet(path)
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", f"{name}.parquet")

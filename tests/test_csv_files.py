@@ -8,8 +8,8 @@ from eventide.sources.csv_lines import read_csv_lines
 
 def test_csv_files_scan_and_pairs(spark, tmp_path):
     text = "\n".join([
-        "1, A, 1", "1, C, 1", "2, A, 2", "1, B, 1", "2, C, 2", "1, A, 3", "1, D, 2",
-        "1, C, 3", "1, B, 3", "% a comment, with, commas", "x1, A, 9", "3, A", "",
+        "7, A, x1", "8, A, y1", "7, B, x1", "% note, for, readers", "7, C, x2", "k8, A, 9", "8, D, y1",
+        "8, C, y2", "7, A", "7, A, x3", "", "7, C, x4", "8, B, y3",
     ]) + "\n"
     (tmp_path / "events.csv").write_text(text, encoding="utf-8")
     lines = read_csv_lines(spark, str(tmp_path))
@@ -17,7 +17,7 @@ def test_csv_files_scan_and_pairs(spark, tmp_path):
     assert rows.count() == 9
     assert rows.select("id").count() == 9
     assert rows.select("value").count() == 9
-    assert sorted(r.line_no for r in rows.collect()) == list(range(1, 10))
+    assert sorted(r.line_no for r in rows.collect()) == [1, 2, 3, 5, 7, 8, 10, 12, 13]
     assert {r.kind for r in rows.collect()} == {" A", " B", " C", " D"}
     pairs = {(r.id, r.matched) for r in csv_pairs(rows).collect()}
-    assert pairs == {(1, "1 => 1"), (2, "2 => 2"), (1, "3 => 3")}
+    assert pairs == {(7, "x1 => x2"), (8, "y1 => y2"), (7, "x3 => x4")}

@@ -27,12 +27,12 @@ def signal_rows(events):
 
 
 def test_keyed_events_a_then_c(spark, tmp_path):
-    events = [(1, "A", "1", 1), (1, "C", "1", 2), (2, "A", "2", 3), (1, "B", "1", 4),
-              (2, "C", "2", 5), (1, "A", "3", 6), (1, "D", "2", 7), (1, "C", "3", 8),
-              (1, "B", "3", 9)]
+    events = [(4, "A", "p", 1), (9, "A", "q", 2), (4, "B", "p", 3), (4, "C", "r", 4),
+              (4, "D", "s", 5), (9, "D", "q", 5), (9, "C", "t", 6), (4, "A", "u", 8),
+              (4, "C", "v", 9), (9, "B", "w", 9)]
     folder = write_tables(spark, tmp_path, {"signals": (signal_rows(events), SIGNALS_DDL)})
     got = {(r.id, r.matched) for r in signals.followed_by(spark, folder).collect()}
-    assert got == {(1, "1 => 1"), (2, "2 => 2"), (1, "3 => 3")}
+    assert got == {(4, "p => r"), (9, "q => t"), (4, "u => v")}
 
 
 def test_sequence_boundaries(spark, tmp_path):
@@ -120,26 +120,26 @@ MARKS_DDL = "seq bigint, ride_id bigint, kind string, local_time string, arrival
 
 def test_short_trips_and_labels(spark, tmp_path):
     # Berlin wall times (UTC+1 on these dates), each S right before its E.
-    marks = [(1, "S", "2026-03-02 15:00:01"), (1, "E", "2026-03-03 11:00:01"),
-             (2, "S", "2026-03-03 15:10:01"), (2, "E", "2026-03-03 16:00:01"),
-             (3, "S", "2026-03-03 16:53:01"), (3, "E", "2026-03-03 19:05:01"),
-             (4, "S", "2026-03-03 19:53:01"), (4, "E", "2026-03-03 21:13:01"),
-             (5, "S", "2026-03-03 21:47:38"), (6, "s", "2026-03-03 21:00:00"),
-             (7, "S", "2026-3-3 21:00:00")]
+    marks = [(21, "S", "2026-03-04 08:00:00"), (21, "E", "2026-03-04 18:30:00"),
+             (22, "S", "2026-03-04 09:15:30"), (22, "E", "2026-03-04 09:52:00"),
+             (23, "S", "2026-03-04 10:00:00"), (23, "E", "2026-03-04 12:20:00"),
+             (24, "S", "2026-03-04 13:05:00"), (24, "E", "2026-03-04 14:40:59"),
+             (25, "S", "2026-03-04 15:00:00"), (26, "s", "2026-03-04 15:10:00"),
+             (27, "S", "2026-3-4 15:20:00")]
     rows = [(i + 1, r, k, t, at(i)) for i, (r, k, t) in enumerate(marks)]
     folder = write_tables(spark, tmp_path, {"trip_marks": (rows, MARKS_DDL)})
     short = {(r.ride_id, r.label) for r in trips.short_trips(spark, folder).collect()}
-    assert short == {(2, "short 50"), (4, "short 80")}
+    assert short == {(22, "short 36"), (24, "short 95")}
     labels = {(r.ride_id, r.label) for r in trips.trip_duration_labels(spark, folder).collect()}
-    assert labels == {(1, "long 1200"), (2, "short 50"), (3, "long 132"), (4, "short 80")}
+    assert labels == {(21, "long 630"), (22, "short 36"), (23, "long 140"), (24, "short 95")}
     timeouts = {r.ride_id for r in trips.trip_timeouts(spark, folder).collect()}
-    assert timeouts == {1, 3, 5}
+    assert timeouts == {21, 23, 25}
     rejects = {(r.ride_id, r.reason) for r in trips.trip_mark_rejects(spark, folder).collect()}
-    assert rejects == {(6, "kind"), (7, "time")}
+    assert rejects == {(26, "kind"), (27, "time")}
     times = {r.seq: r.event_time for r in trips.trip_mark_times(spark, folder).collect()}
-    assert times[1].replace(tzinfo=None) == datetime(2026, 3, 2, 14, 0, 1)
+    assert times[1].replace(tzinfo=None) == datetime(2026, 3, 4, 7, 0, 0)
     export = {r.line for r in trips.trip_mark_export(spark, folder).collect()}
-    assert "[1 S 2026-03-02 15:00:01]" in export
+    assert "[21 S 2026-03-04 08:00:00]" in export
 
 
 TALLIES_DDL = "key bigint, value bigint, task int, arrival_ts timestamp"

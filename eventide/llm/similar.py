@@ -136,12 +136,14 @@ def _promising(t: float):
             labels = tile["label"].to_numpy()
             if (labels == labels[0]).all():
                 continue
-            sizes = tile["n"].to_numpy()
+            sizes, low, part = (tile[c].to_numpy() for c in ("n", "low", "part"))
             bits = bitmap_matrix([np.frombuffer(b, "<u8") for b in tile["bits"].to_pylist()])
             hit = np.zeros(len(labels), bool)
             for i in range(len(labels)):
                 rows = _possible(i, sizes, bits, t)
                 rows = rows[labels[rows] != labels[i]]
+                # Two rows of the lower band, or of one chunk, meet in another tile.
+                rows = rows[~(low[i] & low[rows]) & ((part[i] < 0) | (part[rows] != part[i]))]
                 hit[rows] = True
                 hit[i] |= len(rows) > 0
             if hit.any():
@@ -234,15 +236,17 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # Groups still in several parts: all their tiles, by bitmaps first.
     band = F.floor(F.log("n") / F.lit(math.log(1 / threshold) + 1e-9))
-    banded = labelled.withColumn("band", F.explode(F.array(band, band + 1)))
+    banded = labelled.withColumn("low", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "band", band + F.col("low").cast("int"))
     mixed_groups = banded.groupBy("key", "band").agg(
         F.count("*").alias("rows"), F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
     parts = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
     here = F.pmod("id", parts)
     tiled = (banded.join(mixed_groups, ["key", "band"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select("id", "label", _tile(F.col("key"), F.col("band"), F.least(here, "other"), F.greatest(here, "other"))))
-    hits = _by_tile(tiled.join(kept.select("id", "n", "bits"), "id").select("tile", "id", "label", "n", "bits")) \
+             .select("id", "label", "low", F.when(here == F.col("other"), -1).otherwise(here).alias("part"),
+                     _tile(F.col("key"), F.col("band"), F.least(here, "other"), F.greatest(here, "other"))))
+    hits = _by_tile(tiled.join(kept.select("id", "n", "bits"), "id").select("tile", "id", "label", "low", "part", "n", "bits")) \
         .mapInArrow(_promising(threshold), "tile long, id long, label long")
     more = _by_tile(hits.join(docs, "id")).mapInArrow(_link(shingle, threshold), "u long, v long")
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.operators.expand import explode_range
+
 
 def time_window_aggregate(df: DataFrame, keys: Sequence[str], time_col: Column, size: str,
                           aggs: Sequence[Column], slide: str | None = None) -> DataFrame:
@@ -35,21 +37,16 @@ def count_windows(counts: DataFrame, key: str, count_col: str, size: int) -> Dat
     the order of rows does not matter, so no per-key ordering is needed.
     """
     full = F.floor(F.col(count_col) / F.lit(size))
-    return (counts.where(F.col(count_col) >= size)
-            .select(key, F.explode(F.sequence(F.lit(1).cast("bigint"), full.cast("bigint")))
-                    .alias("window_no"))
-            .withColumn("count", F.lit(size).cast("bigint")))
+    return (explode_range(counts, F.lit(1), full, "window_no", spread=True)
+            .select(key, "window_no", F.lit(size).cast("bigint").alias("count")))
 
 
 def sliding_count_windows(counts: DataFrame, key: str, count_col: str, size: int,
                           slide: int) -> DataFrame:
     """Sliding count windows of unit values: every ``slide`` occurrences of a
     key, the number among its last ``size``; early windows are short."""
-    return (counts.where(F.col(count_col) >= slide)
-            .select(key, F.explode(F.sequence(F.lit(slide).cast("bigint"),
-                                              F.col(count_col).cast("bigint"),
-                                              F.lit(slide).cast("bigint"))).alias("ordinal"))
-            .withColumn("count", F.least(F.col("ordinal"), F.lit(size).cast("bigint"))))
+    ends = explode_range(counts, F.lit(slide), F.col(count_col), "ordinal", step=slide, spread=True)
+    return ends.select(key, "ordinal", F.least(F.col("ordinal"), F.lit(size).cast("bigint")).alias("count"))
 
 
 def window_fold(df: DataFrame, keys: Sequence[str], time_col: Column, size: str,
@@ -109,9 +106,11 @@ def window_process(df: DataFrame, keys: Sequence[str], time_col: str, size_ms: i
 
 
 def count_window_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
-                      size: int, slide: int | None = None) -> DataFrame:
+                      size: int, slide: int | None = None, aggs: Sequence[Column] = ()) -> DataFrame:
     """Count windows over any values, per key in ``order``.
 
+    ``aggs`` are further aggregates of each tumbling window's rows.
+
     Tumbling (``slide`` None): one row per full window of ``size`` rows,
     numbered from 1, with the sum of ``value``; a partial last window is
     never emitted. Sliding: every ``slide`` rows (ordinal k = slide, 2 slide,
@@ -127,7 +126,7 @@ def count_window_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     if slide is None:
         numbered = ranked.withColumn("window_no", F.floor((F.col("_ord") - 1) / size) + 1)
         return (numbered.groupBy(*keys, "window_no")
-                .agg(F.sum(value).alias("sum"), F.count(F.lit(1)).alias("_n"))
+                .agg(F.sum(value).alias("sum"), *aggs, F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") == size).drop("_n")
                 .withColumn("window_no", F.col("window_no").cast("bigint")))
     first = (F.ceil(F.col("_ord") / F.lit(slide)) * F.lit(slide)).cast("bigint")

@@ -10,10 +10,11 @@ of time has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import floor_instant, utc_date, whole_minutes_between
+from eventide.operators.expand import explode_range
 from eventide.operators.scans import running_aggregate
 from eventide.operators.sequences import next_match
 from eventide.sources.rides import (RIDE_COLUMNS, event_time, parse_ride_lines, render_ride,
@@ -104,6 +105,43 @@ def ride_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.select("file_name", "line_no", render_ride(spark, rides).alias("line"))
 
 
+def ride_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per ride: first START, last END, what is missing or backwards.
+
+    Taxi, driver and passengers come together from the ride's first event.
+    """
+    at = event_time(F.col("is_start"), F.col("start_time"), F.col("end_time"))
+    first = F.min(F.struct(at.alias("at"), (~F.col("is_start")).alias("is_end"), "file_name", "line_no",
+                           "taxi_id", "driver_id", "passenger_cnt"))
+    rides = ride_log_ingest(spark, data_dir).groupBy("ride_id").agg(
+        F.min(F.when(F.col("is_start"), at)).alias("started_at"),
+        F.max(F.when(~F.col("is_start"), at)).alias("ended_at"),
+        first.alias("first"), F.count(F.lit(1)).alias("n_lines"))
+    status = (F.when(F.col("ended_at").isNull(), "no_end").when(F.col("started_at").isNull(), "no_start")
+              .when(F.col("ended_at") < F.col("started_at"), "backwards").otherwise("complete"))
+    return rides.select("ride_id", "started_at", "ended_at", status.alias("status"), "first.taxi_id",
+                        "first.driver_id", "first.passenger_cnt", "n_lines")
+
+
+def taxi_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taxi and UTC hour: seconds with a ride under way, and rides under way.
+
+    Rides that begin in the same second of an hour are joined before overlaps
+    are resolved, so a taxi's hour never has more than 3,600 rows to order.
+    """
+    rides = ride_ledger(spark, data_dir).where("status = 'complete' AND ended_at > started_at").select(
+        "taxi_id", F.unix_seconds("started_at").alias("s"), F.unix_seconds("ended_at").alias("e"))
+    hours = explode_range(rides, F.floor(F.col("s") / 3600), F.floor((F.col("e") - 1) / 3600), "hour")
+    opens = F.col("hour") * 3600
+    parts = hours.groupBy("taxi_id", "hour", F.greatest("s", opens).alias("s")).agg(
+        F.max(F.least("e", opens + 3600)).alias("e"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("taxi_id", "hour").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.lit(0), F.col("e") - F.greatest("s", F.max("e").over(earlier)))
+    return (parts.withColumn("new", new).groupBy("taxi_id", "hour")
+            .agg(F.sum("new").alias("busy_seconds"), F.sum("n").alias("rides"))
+            .select("taxi_id", F.timestamp_seconds(opens).alias("hour_start"), "busy_seconds", "rides"))
+
+
 def ride_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each valid event in ride order: event time, START before END.
 
@@ -240,3 +278,24 @@ SELECT date_trunc('hour', start_time) AS hour_start, count(*) AS starts,
        count(*) FILTER (WHERE end_time IS NULL) / count(*) AS timeout_share
 FROM ({_START_END_SQL}) GROUP BY 1
 """
+
+RIDE_LEDGER_SQL = f"""
+SELECT ride_id, started_at, ended_at,
+       CASE WHEN ended_at IS NULL THEN 'no_end' WHEN started_at IS NULL THEN 'no_start'
+            WHEN ended_at < started_at THEN 'backwards' ELSE 'complete' END AS status,
+       f.taxi_id AS taxi_id, f.driver_id AS driver_id, f.passenger_cnt AS passenger_cnt, n_lines
+FROM (SELECT ride_id, min(start_time) FILTER (is_start) AS started_at, max(end_time) FILTER (NOT is_start) AS ended_at,
+             first({{'taxi_id': taxi_id, 'driver_id': driver_id, 'passenger_cnt': passenger_cnt}}
+                   ORDER BY CASE WHEN is_start THEN start_time ELSE end_time END, is_start DESC, file_name, line_no) AS f,
+             count(*) AS n_lines
+      FROM ({RIDE_LOG_INGEST_SQL}) GROUP BY ride_id)
+"""
+
+# Counts each second in which a taxi carries a ride: plain, and independent of how overlaps are resolved.
+TAXI_BUSY_HOURS_SQL = f"""
+SELECT taxi_id, make_timestamp(sec // 3600 * 3600000000) AS hour_start,
+       count(DISTINCT sec) AS busy_seconds, count(DISTINCT ride_id) AS rides
+FROM (SELECT taxi_id, ride_id, unnest(range(epoch_ms(started_at) // 1000, epoch_ms(ended_at) // 1000)) AS sec
+      FROM ({RIDE_LEDGER_SQL}) WHERE status = 'complete')
+GROUP BY taxi_id, sec // 3600
+"""

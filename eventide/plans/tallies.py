@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scans import running_aggregate
-from eventide.operators.windows import time_window_aggregate
+from eventide.operators.windows import count_window_sums, time_window_aggregate
 from eventide.session import run_folder
 from eventide.streaming.sinks import BatchFolderSink, Sink, deliver
 from eventide.tables import read_table
 
 WINDOW = "2500 milliseconds"
 SLIDE = "500 milliseconds"
+COUNT_WINDOW = 12
 
 
 def tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,25 @@ def key_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
+def tally_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, the sum of every 12 consecutive rows in arrival order.
+
+    A row with a NULL value takes its place in the window and adds nothing;
+    a partial last window is never emitted.
+    """
+    windows = count_window_sums(tallies(spark, data_dir), ["key"],
+                                [F.col("arrival_ts"), F.col("task"), F.col("value").asc_nulls_first()],
+                                "value", COUNT_WINDOW, aggs=[F.max("arrival_ts").alias("last_arrival")])
+    return windows.select("key", "window_no", "last_arrival", F.col("sum").alias("total"))
+
+
+TALLY_COUNT_WINDOWS_SQL = """
+SELECT key, window_no, max(arrival_ts) AS last_arrival, CAST(sum(value) AS BIGINT) AS total
+FROM (SELECT *, (row_number() OVER (PARTITION BY key ORDER BY arrival_ts, task, value NULLS FIRST) + 11) // 12
+             AS window_no FROM tallies)
+GROUP BY key, window_no HAVING count(*) = 12
+"""
+
 SLIDING_KEY_SUM_SQL = """
 SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 2500) * 1000) AS window_end,
        CAST(sum(value) AS BIGINT) AS total

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import normalised_tokens, whitespace_tokens
+from eventide.operators.expand import explode_range
 from eventide.streaming.sinks import KeyedUpsertSink
 from eventide.tables import read_if_written
 
@@ -52,9 +53,8 @@ class CountWindowSink:
         moved = batch.join(prior, "word", "left").withColumn("_old", F.coalesce("_old", F.lit(0)))
         first = (F.floor(F.col("_old") / n) + 1).cast("bigint")
         last = F.floor(F.col("count") / n).cast("bigint")
-        done = (moved.where(last >= first)
-                .select("word", F.explode(F.sequence(first, last)).alias("window_no"))
-                .withColumn("count", n.cast("bigint")))
+        done = (explode_range(moved, first, last, "window_no", spread=True)
+                .select("word", "window_no", n.cast("bigint").alias("count")))
         done.write.mode("overwrite").parquet(f"{self.windows}/batch={batch_id}")
         self.totals(batch, batch_id)
 

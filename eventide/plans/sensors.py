@@ -177,9 +177,13 @@ def min_max_of_windows(rows: pd.DataFrame) -> pd.DataFrame:
 
 def sensor_window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min/max per sensor and 5 s window from all kept rows of the window."""
-    kept = kept_readings(readings(spark, data_dir), 5_000).select(
-        "sensor_id", "ts_ms", "temperature", F.isnan("temperature").alias("is_nan"))
-    out = window_process(kept, ["sensor_id"], "ts_ms", 5_000, min_max_of_windows,
+    return process_5s_windows(kept_readings(readings(spark, data_dir), 5_000))
+
+
+def process_5s_windows(kept: DataFrame) -> DataFrame:
+    """Apply the whole-window function to complete 5 s windows of kept rows."""
+    rows = kept.select("sensor_id", "ts_ms", "temperature", F.isnan("temperature").alias("is_nan"))
+    out = window_process(rows, ["sensor_id"], "ts_ms", 5_000, min_max_of_windows,
                          WINDOW_ROWS_SCHEMA)
     nan = F.lit(float("nan"))
     return out.select("sensor_id",

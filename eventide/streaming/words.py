@@ -53,7 +53,7 @@ class CountWindowSink:
         moved = batch.join(prior, "word", "left").withColumn("_old", F.coalesce("_old", F.lit(0)))
         first = (F.floor(F.col("_old") / n) + 1).cast("bigint")
         last = F.floor(F.col("count") / n).cast("bigint")
-        done = (explode_range(moved, first, last, "window_no", spread=True)
+        done = (explode_range(moved, first, last, "window_no")
                 .select("word", "window_no", n.cast("bigint").alias("count")))
         done.write.mode("overwrite").parquet(f"{self.windows}/batch={batch_id}")
         self.totals(batch, batch_id)

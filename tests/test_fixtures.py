@@ -215,3 +215,31 @@ def test_count_window_sums_over_values(spark):
     running = sorted(r.s for r in running_aggregate(
         df.where("k = 1"), ["k"], [F.col("pos")], {"s": ("sum", F.col("v"))}).collect())
     assert running == [1, 3, 6, 10, 15]
+
+
+def test_range_expansion_crosses_chunks(spark):
+    from eventide.operators.expand import explode_range
+
+    df = spark.createDataFrame([("a", 1, 23), ("b", 5, 4), ("c", -2, -2), ("d", None, 3)], "k string, lo int, hi int")
+    for spread in (False, True):
+        got = explode_range(df, F.col("lo"), F.col("hi"), "n", step=2, spread=spread, chunk=3).select("k", "n").collect()
+        assert sorted(map(tuple, got)) == [("a", n) for n in range(1, 24, 2)] + [("c", -2)]
+
+
+def test_busy_hours_count_overlaps_once(spark, tmp_path):
+    from eventide.plans import rides
+
+    def line(ride, kind, start, end, taxi=7):
+        return f"{ride},{kind},2026-03-02 {start},2026-03-02 {end},1.5,2.5,3.5,4.5,1,{taxi},9"
+
+    # Made-up rides: 1 and 2 overlap across an hour's end, 3 has no END, 4 ends before it starts.
+    lines = [line(1, "START", "08:50:00", "08:50:00"), line(1, "END", "08:50:00", "09:10:00"),
+             line(2, "START", "08:55:00", "08:55:00"), line(2, "END", "08:55:00", "09:05:00"),
+             line(3, "START", "10:00:00", "10:00:00"), line(4, "START", "11:00:00", "11:00:00"),
+             line(4, "END", "11:00:00", "10:30:00")]
+    folder = write_tables(spark, tmp_path, {"ride_log": (
+        [("day.csv", i + 1, text) for i, text in enumerate(lines)], "file_name string, line_no bigint, line string")})
+    busy = rides.taxi_busy_hours(spark, folder).selectExpr("taxi_id", "hour(hour_start)", "busy_seconds", "rides")
+    assert sorted(map(tuple, busy.collect())) == [(7, 8, 600, 2), (7, 9, 600, 2)]
+    status = rides.ride_ledger(spark, folder).select("ride_id", "status").collect()
+    assert sorted(map(tuple, status)) == [(1, "complete"), (2, "complete"), (3, "no_end"), (4, "backwards")]

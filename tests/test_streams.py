@@ -111,3 +111,20 @@ def test_ride_timeout_stream(spark, tmp_path):
     drain(ride_timeout_stream(valid_rides(parse_ride_lines(spark, stream))), sink,
           str(tmp_path / "checkpoint"))
     assert sorted(r.ride_id for r in sink.read(spark).collect()) == [41, 63]
+
+
+def test_live_sensor_job_gives_the_batch_windows(spark, data_root, tmp_path):
+    from eventide.plans import sensors
+    from eventide.streaming.sensors import SensorWindowJob
+    from eventide.tables import read_table_stream
+
+    folder = f"{data_root}/sf0.001"
+    job = SensorWindowJob(str(tmp_path / "job"))
+    query = job.start(read_table_stream(spark, folder, "readings"), str(tmp_path / "checkpoint"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    job.flush(spark)
+    assert sorted(map(repr, job.read(spark).collect())) == sorted(
+        map(repr, sensors.sensor_min_max_5s_batch(spark, folder).collect()))

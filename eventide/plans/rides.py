@@ -252,6 +252,13 @@ SELECT file_name, line_no, ride_id, start_time, end_time,
 FROM ({_START_END_SQL}) WHERE end_time IS NOT NULL
 """
 
+RIDE_OUTCOMES_SQL = f"""
+SELECT file_name, line_no, ride_id, taxi_id, driver_id, start_time,
+       CASE WHEN end_time IS NULL THEN 'timeout' ELSE 'completed' END AS outcome, end_time,
+       CAST(date_sub('minute', start_time, end_time) AS BIGINT) AS minutes
+FROM ({_START_END_SQL})
+"""
+
 RIDE_EVENT_ORDER_SQL = f"""
 SELECT file_name, line_no, ride_id, is_start, event_ms,
        rank() OVER (ORDER BY event_ms, CASE WHEN is_start THEN 0 ELSE 1 END) AS rank

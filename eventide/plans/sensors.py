@@ -113,7 +113,7 @@ def bounded_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with a watermark that only ``sensor_1`` rows advance."""
     df = with_watermark_ms(readings(spark, data_dir), F.col("ts_ms"), arrival_order(), PERIODIC_BOUND_MS,
-                           marker=F.coalesce(F.col("sensor_id") == MARKER_SENSOR, F.lit(False)))
+                           marker=is_marker())
     return df.select("seq", "sensor_id", "ts_ms", "watermark_ms",
                      behind(F.col("ts_ms"), F.col("watermark_ms")).alias("behind"))
 
@@ -192,6 +192,19 @@ def process_5s_windows(kept: DataFrame) -> DataFrame:
                       "end_ms", "n_rows")
 
 
+def is_marker():
+    """Rows whose event time may advance a marker-driven watermark."""
+    return F.coalesce(F.col("sensor_id") == MARKER_SENSOR, F.lit(False))
+
+
+def count_5s_windows(kept: DataFrame) -> DataFrame:
+    """Min, max and number of kept rows per sensor and 5 s window."""
+    return _event_windows(kept, "5 seconds", [
+        F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"),
+        F.count(F.lit(1)).alias("n_rows")]).select(
+        "sensor_id", "min_temp", "max_temp", F.unix_millis("window_end").alias("end_ms"), "n_rows")
+
+
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's fold over each sensor's 15 s event-time window.
 
@@ -237,6 +250,15 @@ FROM (SELECT seq, sensor_id, ts_ms,
 """
 
 
+SENSOR_MARKER_WINDOWS_SQL = f"""
+SELECT sensor_id, min(temperature) AS min_temp, max(temperature) AS max_temp, end_ms, count(*) AS n_rows
+FROM (SELECT sensor_id, temperature, watermark_ms, (ts_ms // 5000 + 1) * 5000 AS end_ms
+      FROM readings JOIN (SELECT seq, watermark_ms FROM ({MARKER_WATERMARK_SQL})) USING (seq))
+WHERE watermark_ms IS NULL OR end_ms - 1 > watermark_ms
+GROUP BY sensor_id, end_ms
+"""
+
+
 def _late_sql(window_ms: int) -> str:
     return f"""
 SELECT *, coalesce(window_end_ms - 1 <= watermark_ms, false) AS late

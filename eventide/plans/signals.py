@@ -87,17 +87,17 @@ def signal_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_order_key(df: DataFrame) -> DataFrame:
     """Add ``_fkey``, a number increasing with (file_name, line_no).
 
-    File names are ranked from the distinct list of files, which has one row
-    per file; the key is ``rank * 1e9 + line_no``, exact in a double for up
-    to nine million files of up to a billion lines.
+    The key is the line's number within all files laid end to end by name, from
+    a running total over one row per file. It is exact in a double for up to
+    nine quadrillion lines, whatever their spread over files.
     """
     from pyspark.sql import Window
 
-    files = df.select("file_name").distinct().withColumn(
-        "_frank", F.row_number().over(Window.orderBy("file_name")))
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = df.groupBy("file_name").agg(F.max("line_no").alias("_lines")).select(
+        "file_name", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
     return (df.join(files, "file_name")
-            .withColumn("_fkey", F.col("_frank").cast("double") * F.lit(1e9)
-                        + F.col("line_no").cast("double")).drop("_frank"))
+            .withColumn("_fkey", (F.col("_before") + F.col("line_no")).cast("double")).drop("_before"))
 
 
 def csv_pairs(scanned: DataFrame) -> DataFrame:

@@ -79,5 +79,36 @@ def accepted_firsts(messages: DataFrame, topic: str = "beans") -> DataFrame:
                                                           first_as_text().alias("first"))
 
 
+class MessageStateSink:
+    """The current message of each message key: ``<folder>/state``, rejects beside it.
+
+    Takes batches of raw messages. An accepted message replaces its key's
+    row and a NULL value deletes it; empty and rejected values change
+    nothing, nor do messages without a key. Which message is the latest
+    follows from its time, partition and offset, so deletions are kept as
+    rows and a message that is read late undoes nothing.
+    """
+
+    def __init__(self, folder: str, topic: str = "beans"):
+        self.topic = topic
+        self.state = KeyedUpsertSink(f"{folder}/state", ["msg_key"], order=["msg_ts", "msg_partition", "msg_offset"])
+        self.rejects = BatchFolderSink(f"{folder}/rejects")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        deleted = F.col("value").isNull()
+        decoded = decode_messages(batch.where(
+            (F.col("topic") == self.topic) & F.col("msg_key").isNotNull() & (deleted | (F.col("value") != ""))))
+        self.state(decoded.where(deleted | F.col("reason").isNull()).select(
+            "msg_key", "msg_ts", "msg_partition", "msg_offset", "type", first_as_text().alias("first"),
+            "second", "third", "fourth", deleted.alias("deleted")), batch_id)
+        self.rejects(decoded.where(~deleted & F.col("reason").isNotNull()).select(
+            *MESSAGE_KEY, "value", "reason"), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key that has a current message; the sink must have had a batch."""
+        return self.state.read(spark).where("NOT deleted").drop("msg_ts", "deleted").select(
+            "msg_key", "msg_partition", "msg_offset", "type", "first", "second", "third", "fourth")
+
+
 def message_sink(folder: str) -> KeyedUpsertSink:
     return KeyedUpsertSink(folder, MESSAGE_KEY)

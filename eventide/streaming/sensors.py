@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,15 +39,18 @@ class SensorWindowJob:
 
     ``process`` gets the kept rows (sensor_id, ts_ms, temperature) of closed
     windows, each window complete, and returns the rows to emit. Without it
-    only a running min and max of each open window are held.
+    only a running min and max of each open window are held. With ``marker``,
+    only the rows it is true for advance the watermark.
     """
 
     def __init__(self, folder: str, window_ms: int = 5_000, bound_ms: int = 5_000,
-                 process: Callable[[DataFrame], DataFrame] | None = None):
+                 process: Callable[[DataFrame], DataFrame] | None = None,
+                 marker: Column | None = None):
         self.folder = folder.rstrip("/")
         self.window_ms = window_ms
         self.bound_ms = bound_ms
         self.process = process
+        self.marker = marker
 
     def start(self, readings: DataFrame, checkpoint: str) -> StreamingQuery:
         """Run live over a stream of readings, with a checkpoint every 10 seconds."""
@@ -81,7 +84,7 @@ class SensorWindowJob:
         prior = self._latest(spark, batch_id - 1)
         rows = batch.select("seq", "sensor_id", "ts_ms", "temperature", "arrival_ts")
         marked = with_watermark_ms(rows, F.col("ts_ms"), [F.col("arrival_ts"), F.col("seq")],
-                                   self.bound_ms, out="_wm_in")
+                                   self.bound_ms, marker=self.marker, out="_wm_in")
         carried = F.lit(None if prior is None else prior - self.bound_ms).cast("bigint")
         marked = (marked.withColumn("watermark_ms", F.greatest("_wm_in", carried))
                   .withColumn("end_ms", tumbling_end_ms(F.col("ts_ms"), self.window_ms)))
@@ -92,7 +95,7 @@ class SensorWindowJob:
         if batch_id > 0:
             held = held.unionByName(self._held(spark, batch_id - 1).where(~self._closed(prior)))
         self._merge(held).write.mode("overwrite").parquet(f"{self.folder}/held/batch={batch_id}")
-        top = rows.agg(F.max("ts_ms")).first()[0]
+        top = (rows if self.marker is None else rows.where(self.marker)).agg(F.max("ts_ms")).first()[0]
         latest = max((v for v in (prior, top) if v is not None), default=None)
         self._emit(self._held(spark, batch_id).where(self._closed(latest)), str(batch_id))
         (spark.createDataFrame([(latest,)], "max_ts bigint")

@@ -10,8 +10,6 @@ so that state is decided and dropped once the watermark passes it:
   within the wait are placed in (time, seq) order first.
 * ``short_trip_stream``: the ride's previous mark, kept while it is a start
   younger than the arrival bound.
-* ``ride_timeout_stream``: pending STARTs and the END times that may still
-  match them; a START times out when the watermark passes START + limit.
 
 End of input: a row far in the future moves the watermark past everything,
 so every pending key times out and is decided. The pandas functions work
@@ -152,73 +150,6 @@ def short_trip_stream(marks: DataFrame, arrival_bound_ms: int = 5_000,
         step, TRIP_OUT, TRIP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-# ---------------------------------------------------------------- long rides
-
-RIDE_OUT = ("file_name string, line_no long, ride_id long, start_time timestamp, "
-            "taxi_id long, driver_id long")
-RIDE_STATE = ("files array<string>, lines array<long>, starts array<long>, taxis array<long>, "
-              "drivers array<long>, ends array<long>")
-
-
-def ride_timeout_stream(rides: DataFrame, limit_minutes: int = 120,
-                        lateness: str = "6 hours") -> DataFrame:
-    """Streaming form of ``long_ride_timeouts`` on typed ride events."""
-    limit_us = limit_minutes * 60_000_000
-    prepared = (rides.withColumn("event_time", F.when(F.col("is_start"), F.col("start_time"))
-                                 .otherwise(F.col("end_time")))
-                .select("file_name", "line_no", "ride_id", "is_start", "event_time", "taxi_id",
-                        "driver_id", F.unix_micros("event_time").alias("event_us"))
-                .withWatermark("event_time", lateness))
-
-    def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ride,) = key
-        if state.exists:
-            files, lines, starts, taxis, drivers, ends = (list(x) for x in state.get)
-        else:
-            files, lines, starts, taxis, drivers, ends = [], [], [], [], [], []
-        if not state.hasTimedOut:
-            new = _frames(rows)
-            if len(new):
-                cols = new[["is_start", "file_name", "line_no", "event_us", "taxi_id",
-                            "driver_id"]].to_dict("list")
-                for is_s, f, ln, ev, tx, dr in zip(*cols.values()):
-                    if is_s:
-                        files.append(f)
-                        lines.append(int(ln))
-                        starts.append(int(ev))
-                        taxis.append(int(tx))
-                        drivers.append(int(dr))
-                    else:
-                        ends.append(int(ev))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        end_arr = np.sort(np.array(ends, dtype="int64"))
-        out, keep = [], []
-        for i, s in enumerate(starts):
-            if s + limit_us < wm_us:
-                k = np.searchsorted(end_arr, s, side="left")
-                if not (k < len(end_arr) and end_arr[k] < s + limit_us):
-                    out.append((files[i], lines[i], ride, pd.Timestamp(s, unit="us", tz="UTC"),
-                                taxis[i], drivers[i]))
-            else:
-                keep.append(i)
-        floor = min([starts[i] for i in keep] + [wm_us])
-        kept_ends = [e for e in ends if e >= floor]
-        if keep or kept_ends:
-            state.update(([files[i] for i in keep], [lines[i] for i in keep],
-                          [starts[i] for i in keep], [taxis[i] for i in keep],
-                          [drivers[i] for i in keep], kept_ends))
-            wake = (min(starts[i] for i in keep) + limit_us) if keep else max(kept_ends) + 1
-            state.setTimeoutTimestamp(int(max(wake // 1000 + 1, wm_us // 1000 + 1)))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["file_name", "line_no", "ride_id", "start_time",
-                                             "taxi_id", "driver_id"])
-
-    return prepared.groupBy("ride_id").applyInPandasWithState(
-        step, RIDE_OUT, RIDE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
 # ------------------------------------------------------- arrival-order pairs
 
 PAIR_OUT = "id int, start_file string, start_line long, matched string"

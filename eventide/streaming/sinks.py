@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.tables import read_if_written
+from eventide.tables import written_batches
 
 Sink = Callable[[DataFrame, int], None]
+SNAPSHOT_EVERY = 10
 
 
 def deliver(df: DataFrame, sink: Sink) -> None:
@@ -44,28 +45,42 @@ class BatchFolderSink:
 class KeyedUpsertSink:
     """Merge each batch into a table keyed by ``keys``.
 
-    Every batch is appended under its batch id (overwriting a replay of
-    the same id); reading the table keeps, per key, the row from the highest
-    batch id. That is an upsert whose merge happens on read, with no
-    read-modify-write of earlier batches.
+    Every batch is written under its id, overwriting a replay of the same id;
+    reading the table keeps, per key, the row that is last by the ``order``
+    columns and then by batch. Every ``snapshot_every``-th batch also takes in
+    the table as it was before, so a read never covers more batches than that,
+    however long the stream has run.
     """
 
-    def __init__(self, folder: str, keys: Sequence[str]):
+    def __init__(self, folder: str, keys: Sequence[str], order: Sequence[str] = (),
+                 snapshot_every: int = SNAPSHOT_EVERY):
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
+        self.order = list(order)
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}"))
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        if batch_id % self.snapshot_every == 0:
+            earlier = self._rows(batch.sparkSession, batch_id)
+            if earlier is not None:
+                rows = self._latest(earlier.unionByName(rows))
+        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+
+    def _rows(self, spark: SparkSession, before_batch: int | None) -> DataFrame | None:
+        """The rows since the last snapshot, that included."""
+        ids = [b for b in written_batches(spark, self.folder) if before_batch is None or b < before_batch]
+        if not ids:
+            return None
+        first = max((b for b in ids if b % self.snapshot_every == 0), default=ids[0])
+        return spark.read.parquet(*[f"{self.folder}/batch={b}" for b in ids if b >= first])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in self.keys]
+        last = F.max_by(F.struct(*others), F.struct(*self.order, "_batch"))
+        return rows.groupBy(*self.keys).agg(last.alias("_last")).select(*self.keys, "_last.*").select(rows.columns)
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
-        """The table: per key, the row of the latest batch (before
-        ``before_batch`` when given); None before the first batch."""
-        rows = read_if_written(spark, self.folder)
-        if rows is None:
-            return None
-        if before_batch is not None:
-            rows = rows.where(F.col("_batch") < before_batch)
-        latest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
-        return (rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
-                .drop("_rank", "_batch", "batch"))
+        """The table (as it was before ``before_batch``, when given); None before the first batch."""
+        rows = self._rows(spark, before_batch)
+        return None if rows is None else self._latest(rows).drop("_batch")

@@ -30,6 +30,13 @@ def read_if_written(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(folder) if files.exists(place) else None
 
 
+def written_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches written as ``<folder>/batch=<id>``, in order."""
+    files, place = _storage(spark, folder)
+    names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+    return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a file stream source.
 

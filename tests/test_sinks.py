@@ -21,3 +21,36 @@ def test_keyed_upsert_latest_batch_wins(spark, tmp_path):
     assert sorted(map(tuple, sink.read(spark).collect())) == [("a", 3), ("b", 1)]
     before = sink.read(spark, before_batch=1)
     assert sorted(map(tuple, before.collect())) == [("a", 1), ("b", 1)]
+
+
+def test_upsert_snapshots_take_over_earlier_batches(spark, tmp_path):
+    sink = KeyedUpsertSink(str(tmp_path / "table"), ["word"], snapshot_every=2)
+    for i in (0, 1, 2, 3, 4, 4, 5):
+        sink(spark.createDataFrame([(f"w{i % 4}", i)], "word string, count long"), i)
+    assert spark.read.parquet(str(tmp_path / "table" / "batch=4")).count() == 4
+    assert sorted(map(tuple, sink.read(spark).collect())) == [("w0", 4), ("w1", 5), ("w2", 2), ("w3", 3)]
+    assert sorted(map(tuple, sink.read(spark, before_batch=4).collect())) == [
+        ("w0", 0), ("w1", 1), ("w2", 2), ("w3", 3)]
+
+
+def test_late_messages_never_undo_newer_ones(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from eventide.streaming.ingest import MessageStateSink
+
+    ddl = "topic string, msg_partition int, msg_offset bigint, msg_key string, value string, msg_ts timestamp"
+
+    def message(second, key, value, topic="beans"):  # made-up messages
+        return topic, 0, second, key, value, datetime(2026, 3, 2) + timedelta(seconds=second)
+
+    def number(n):
+        return f'{{"type": "SampleBean3", "first": {n}}}'
+
+    sink = MessageStateSink(str(tmp_path / "out"))
+    sink(spark.createDataFrame([message(5, "a", number(5)), message(6, "b", None), message(1, "c", number(1)),
+                                message(2, "c", None), message(3, None, number(3))], ddl), 0)
+    sink(spark.createDataFrame([message(4, "a", number(4)), message(5, "b", number(5)), message(7, "a", "{}"),
+                                message(8, "a", ""), message(3, "c", number(9)), message(9, "a", number(1), "other")],
+                               ddl), 1)
+    assert sorted((r.msg_key, r.first) for r in sink.read(spark).collect()) == [("a", "5"), ("c", "9")]
+    assert [r.reason for r in sink.rejects.read(spark).collect()] == ["tag"]

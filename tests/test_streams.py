@@ -90,27 +90,35 @@ def test_count_windows_across_restart(spark, tmp_path):
 LOG_DDL = "file_name string, line_no bigint, line string"
 
 
-def test_ride_timeout_stream(spark, tmp_path):
+def test_ride_outcomes_across_restart(spark, tmp_path):
     from eventide.sources.rides import parse_ride_lines, valid_rides
-    from eventide.streaming.sequences import ride_timeout_stream
+    from eventide.streaming.rides import RideOutcomeSink, rides_with_ends
 
+    # Made-up rides: 41 has no END, 57 has two ENDs in time, 63 ends before it starts.
     lines = ["41,START,2026-03-04 06:10:00,2026-03-04 06:55:00,0,0,0,0,1,8,72",
              "57,START,2026-03-04 06:12:30,2026-03-04 07:40:00,0,0,0,0,4,9,15",
              "57,END,2026-03-04 06:12:30,2026-03-04 07:40:00,0,0,0,0,4,9,15",
+             "57,END,2026-03-04 06:12:30,2026-03-04 07:20:00,0,0,0,0,4,9,15",
              "63,START,2026-03-04 09:20:15,2026-03-04 07:01:45,0,0,0,0,2,5,33",
              "63,END,2026-03-04 09:20:15,2026-03-04 07:01:45,0,0,0,0,2,5,33"]
     rows = [("rides.csv", i + 1, s) for i, s in enumerate(lines)]
-    source, sink = str(tmp_path / "source"), BatchFolderSink(str(tmp_path / "out"))
+    source, sink = str(tmp_path / "source"), RideOutcomeSink(str(tmp_path / "out"))
     schema = spark.createDataFrame([], LOG_DDL).schema
+
+    def run():
+        stream = file_stream(spark, source, schema, files_per_batch=1, pattern=f"{source}/part-*")
+        drain(rides_with_ends(valid_rides(parse_ride_lines(spark, stream))), sink, str(tmp_path / "checkpoint"))
+
     _deliver(spark, source, 0, rows[:3], LOG_DDL)
+    run()
     _deliver(spark, source, 1, rows[3:], LOG_DDL)
-    # A far-future END of another ride ends the input.
-    _deliver(spark, source, 2, [("end.csv", 1, "0,END,2200-01-01 00:00:00,2200-01-01 00:00:00,"
-                                               "0,0,0,0,0,0,0")], LOG_DDL)
-    stream = file_stream(spark, source, schema, files_per_batch=1, pattern=f"{source}/part-*")
-    drain(ride_timeout_stream(valid_rides(parse_ride_lines(spark, stream))), sink,
-          str(tmp_path / "checkpoint"))
-    assert sorted(r.ride_id for r in sink.read(spark).collect()) == [41, 63]
+    # Far-future events of other rides end the input.
+    far = "2200-01-01 00:00:00"
+    _deliver(spark, source, 2, [("end.csv", 1, f"-1,START,{far},{far},0,0,0,0,0,0,0"),
+                                ("end.csv", 2, f"-2,END,{far},{far},0,0,0,0,0,0,0")], LOG_DDL)
+    run()
+    assert sorted((r.ride_id, r.outcome, r.minutes) for r in sink.outcomes(spark).collect()) == [
+        (41, "timeout", None), (57, "completed", 67), (63, "timeout", None)]
 
 
 def test_live_sensor_job_gives_the_batch_windows(spark, data_root, tmp_path):

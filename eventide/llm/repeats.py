@@ -1,8 +1,9 @@
 """Remove passages that occur earlier in the corpus, word by word.
 
-Every window of ``size`` words is hashed. Tasks send the hashes, packed in
-sorted runs, to the part that owns their range; there windows with an
-earlier occurrence are found, and their places go to the bucket of their
+Every window of ``size`` words is hashed, and the hashes are sorted in runs.
+A run settles its own repeats and sends one window per hash to the part that
+owns the hash, so a passage that most documents share stays small there.
+Places of windows with an earlier occurrence go to the bucket of their
 document, where the words they cover are removed.
 """
 
@@ -37,31 +38,61 @@ def unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _send_windows(size: int, parts: int):
-    """Documents to runs: per part, sorted window hashes with document and start."""
+#: Places of windows: the smallest document id, each id's distance from it, and the starts.
+PLACES = [("bucket", pa.int64()), ("least", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary())]
+RUNS = pa.schema([("part", pa.int32()), ("first", pa.binary()), ("steps", pa.binary()), *PLACES])
+FOUND = pa.schema(PLACES)
+
+
+def _pack_places(docs: np.ndarray, starts: np.ndarray) -> dict:
+    least = docs.min()
+    return {"least": int(least), "docs": packed((docs - least).view(np.uint64)), "starts": packed(starts)}
+
+
+def _places_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return unpacked(row["docs"]).view(np.int64) + row["least"], unpacked(row["starts"])
+
+
+def _repeats(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of windows in order of hash and place: which are the first, and which start later than it."""
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return new, (docs != docs[first]) | (starts != starts[first])  # a row given twice is one document
+
+
+def _by_bucket(docs: np.ndarray, starts: np.ndarray, buckets: int) -> list[dict]:
+    """Places, packed per bucket of documents; ``pmod`` gives the same bucket in Spark."""
+    bucket = np.mod(docs, buckets)
+    order = np.argsort(bucket, kind="stable")
+    docs, starts, bucket = docs[order], starts[order], bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
+    return [{"bucket": int(bucket[a]), **_pack_places(docs[a:b], starts[a:b])} for a, b in zip(cuts, cuts[1:])]
+
+
+def _send_windows(size: int, parts: int, buckets: int):
+    """Documents to runs: per part, sorted window hashes with their places; and repeats within a run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
         held: list[tuple[int, np.ndarray]] = []
         count = 0
 
         def sent() -> pa.RecordBatch:
+            held.sort(key=lambda x: x[0])
             hashes = np.concatenate([h for _, h in held])
             docs = np.repeat(np.array([d for d, _ in held], np.int64), [len(h) for _, h in held])
             starts = np.concatenate([np.arange(len(h), dtype=np.uint64) for _, h in held])
-            order = np.argsort(hashes)
+            order = np.argsort(hashes, kind="stable")  # within a hash, places stay in order
             hashes, docs, starts = hashes[order], docs[order], starts[order]
-            least = docs.min()
-            offsets = (docs - least).view(np.uint64)
+            new, later = _repeats(hashes, docs, starts)
+            rows = [{"part": r["bucket"] % parts, **r} for r in _by_bucket(docs[later], starts[later], buckets)]
+            hashes, docs, starts = hashes[new], docs[new], starts[new]
             owner = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            cuts = np.searchsorted(owner, np.arange(parts + 1, dtype=np.uint64))
-            rows = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            cuts = np.searchsorted(owner, np.arange(parts + 1, dtype=np.uint64)).tolist()
             steps = np.diff(hashes, prepend=hashes[:1])
-            return pa.RecordBatch.from_pydict({
-                "part": pa.array([p for p, _, _ in rows], pa.int32()), "least": [int(least)] * len(rows),
-                "first": pa.array([hashes[a].tobytes() for _, a, _ in rows], pa.binary()),
-                "steps": pa.array([packed(steps[a + 1:b]) for _, a, b in rows], pa.binary()),
-                "docs": pa.array([packed(offsets[a:b]) for _, a, b in rows], pa.binary()),
-                "starts": pa.array([packed(starts[a:b]) for _, a, b in rows], pa.binary())})
+            rows += [{"part": part, "first": hashes[a].tobytes(), "steps": packed(steps[a + 1:b]),
+                      **_pack_places(docs[a:b], starts[a:b])}
+                     for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            return pa.RecordBatch.from_pylist(rows, schema=RUNS)
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
@@ -82,41 +113,27 @@ def _later_windows(buckets: int):
     """Runs of one part to the places of windows that also start earlier."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "part"):
-            hashes, docs, starts = [], [], []
-            for row in group.select(["least", "first", "steps", "docs", "starts"]).to_pylist():
-                steps = np.concatenate([np.frombuffer(row["first"], "<u8"), unpacked(row["steps"])])
-                hashes.append(np.cumsum(steps, dtype=np.uint64))
-                docs.append(unpacked(row["docs"]).view(np.int64) + row["least"])
-                starts.append(unpacked(row["starts"]))
-            h, d, s = map(np.concatenate, (hashes, docs, starts))
-            order = np.lexsort((s, d, h))
-            h, d, s = h[order], d[order], s[order]
-            new = np.concatenate([[True], h[1:] != h[:-1]])
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            later = (d != d[first]) | (s != s[first])  # a row given twice is one document
-            d, s = d[later], s[later]
-            bucket = bucket_of(d, buckets)
-            order = np.argsort(bucket, kind="stable")
-            d, s, bucket = d[order], s[order], bucket[order]
-            cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)] if len(d) else [0]
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(bucket[cuts[:-1]], pa.int64()),
-                "docs": pa.array([d[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                "starts": pa.array([s[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            rows = group.to_pylist()
+            found = [{k: r[k] for k in FOUND.names} for r in rows if r["bucket"] is not None]
+            runs = [r for r in rows if r["bucket"] is None]
+            if runs:
+                h = np.concatenate([np.cumsum(np.concatenate([np.frombuffer(r["first"], "<u8"), unpacked(r["steps"])]),
+                                              dtype=np.uint64) for r in runs])
+                d, s = map(np.concatenate, zip(*map(_places_of, runs)))
+                order = np.lexsort((s, d, h))
+                h, d, s = h[order], d[order], s[order]
+                _, later = _repeats(h, d, s)
+                found += _by_bucket(d[later], s[later], buckets)
+            yield pa.RecordBatch.from_pylist(found, schema=FOUND)
 
     return find
 
 
-def bucket_of(ids: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket of each document id; ``pmod`` gives the same in Spark."""
-    return np.mod(ids, buckets)
-
-
 def _cut(size: int):
     """The documents of a bucket without the words that its found windows cover."""
     def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
-        d = np.concatenate([np.empty(0, np.int64), *[np.frombuffer(x, "<i8") for x in found["docs"].to_pylist()]])
-        s = np.concatenate([np.empty(0, "<u4"), *[np.frombuffer(x, "<u4") for x in found["starts"].to_pylist()]])
+        nothing = np.empty(0, np.int64), np.empty(0, np.uint64)
+        d, s = map(np.concatenate, zip(nothing, *map(_places_of, found.to_pylist())))
         order = np.argsort(d, kind="stable")
         d, s = d[order], s[order].astype(np.int64)
         rows = []
@@ -152,10 +169,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).alias("text"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     parts, buckets = 1 + chars // CHARS_PER_PART, 1 + chars // CHARS_PER_BUCKET
-    found = (rows.mapInArrow(_send_windows(size, parts), "part int, least long, first binary, steps binary, "
-                                                         "docs binary, starts binary")
-             .repartition(parts, "part").sortWithinPartitions("part")
-             .mapInArrow(_later_windows(buckets), "bucket long, docs binary, starts binary"))
+    places = "bucket long, least long, docs binary, starts binary"
+    found = (rows.mapInArrow(_send_windows(size, parts, buckets), f"part int, first binary, steps binary, {places}")
+             .repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_later_windows(buckets), places))
     kept = (rows.groupBy(F.pmod("id", F.lit(buckets)).alias("bucket"))
             .cogroup(found.groupBy("bucket"))
             .applyInArrow(_cut(size), "id long, n_words long, n_removed long, kept binary"))

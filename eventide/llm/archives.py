@@ -27,6 +27,9 @@ MAGIC = b"\x1f\x8b\x08"
 #: An empty gzip member, which readers skip: it takes the place of line ends.
 SEPARATOR = gzip.compress(b"", mtime=0)
 RECORDS_PER_FILE = 2_000
+#: A task converts so many pages, or payload bytes, at a time.
+ROWS_AT_ONCE = 100
+BYTES_AT_ONCE = 2_000_000
 DATE = "2026-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -70,10 +73,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, urls, bodies, refers = (c.to_pylist() for c in batch.columns)
-            yield pa.RecordBatch.from_arrays([pa.array(
-                [gzip.compress(warc_record(i, u, b.encode(), r), 3, mtime=0)
-                 for i, u, b, r in zip(ids, urls, bodies, refers)], pa.binary())], names=["member"])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                columns = (c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)
+                yield pa.RecordBatch.from_arrays([pa.array(
+                    [gzip.compress(warc_record(i, u, b.encode(), r), 3, mtime=0)
+                     for i, u, b, r in zip(*columns)], pa.binary())], names=["member"])
 
     (pages.join(repeats, "id", "left").select("id", "url", "body", "refers_to")
      .mapInArrow(write, "member binary").select(F.col("member").cast("string").alias("value"))
@@ -169,7 +173,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows = []
+                rows, held = [], 0
                 for headers, block, start, end in salvage(content.as_py()):
                     if headers is None:
                         rows.append((path, start, end, "gap", None, None, None, None, None, None))
@@ -181,9 +185,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                                  headers.get("warc-refers-to"), headers.get("warc-target-uri"),
                                  headers.get("warc-payload-digest", "").removeprefix("sha1:"),
                                  int(size[1]) if size else len(payload), None if revisit else payload))
-                    if len(rows) >= 1_000:
+                    held += len(payload)
+                    if len(rows) >= 1_000 or held >= BYTES_AT_ONCE:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                        rows = []
+                        rows, held = [], 0
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 

@@ -3,8 +3,9 @@
 Each word of a text, followed by a fixed carrier, is a window. It is
 compressed with a dictionary trained on toxic text and with one trained on
 ordinary text; a window that the toxic dictionary shortens by more than a
-calibrated number of bytes is a hit. The score is the share of toxic texts,
-in the training sample, among texts with as many hits.
+calibrated number of bytes is a hit. The score is the share of toxic texts
+among all labelled texts with as many hits, estimated from a sample of each
+class that counts for all rows of its class.
 """
 
 from __future__ import annotations
@@ -96,11 +97,13 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     Texts are drawn by hash, so reruns draw the same ones; of each, at most
     ``SAMPLE_CHARS`` characters serve for training. Rows with a NULL text or
-    label take no part. Without toxic texts every score is 0.
+    label take no part. Scores allow for how many rows each class has in the
+    whole table. Without toxic texts every score is 0.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(label_col).cast("int").alias("y"), F.xxhash64(text_col).alias("h"),
         F.substring(text_col, 1, SAMPLE_CHARS).alias("t"))
+    rows_of = {r.y: r["count"] for r in rows.groupBy("y").count().collect()}
     drawn = []
     for y in (1, 0):
         mine = rows.where(F.col("y") == y)
@@ -118,15 +121,19 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     best = None
     check = (toxic[1::2] or toxic, ordinary[1::2] or ordinary)
+    prior = rows_of[1] / (rows_of[1] + rows_of.get(0, 0))
+    checked = len(check[0]) + len(check[1])
+    # Texts of the whole table's mix that one checked text of each class stands for.
+    weights = [share * checked / max(1, len(texts)) for share, texts in zip((prior, 1 - prior), check)]
     for least in (1, 2, 3, 4):
         counts = [Counter(hits(t, least) for t in texts) for texts in check]
-        prior = len(check[0]) / max(1, len(check[0]) + len(check[1]))
         scores, last = [], 0.0
         for k in range(MAX_HITS + 1):
-            last = max(last, (counts[0][k] + 0.1 * prior) / (counts[0][k] + counts[1][k] + 0.1))
+            bad_texts, good_texts = (w * c[k] for w, c in zip(weights, counts))
+            last = max(last, (bad_texts + 0.1 * prior) / (bad_texts + good_texts + 0.1))
             scores.append(last)
-        wrong = sum(n for k, n in counts[0].items() if scores[k] < THRESHOLD) + \
-            sum(n for k, n in counts[1].items() if scores[k] >= THRESHOLD)
+        wrong = weights[0] * sum(n for k, n in counts[0].items() if scores[k] < THRESHOLD) + \
+            weights[1] * sum(n for k, n in counts[1].items() if scores[k] >= THRESHOLD)
         if best is None or wrong <= best[0]:
             best = (wrong, ToxicityModel(bad, good, least, tuple(scores)))
     return best[1]

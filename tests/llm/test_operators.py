@@ -165,6 +165,16 @@ def test_toxicity_separates_held_out_texts(spark):
     assert scores[900] < 0.3 and scores[901] < 0.3
 
 
+def test_toxicity_scores_follow_the_class_ratio_of_the_whole_table(spark):
+    # Made-up texts: one odd word is half as common in the rare toxic class as in the ordinary one.
+    rng = random.Random(2)
+    plain = [f"word{rng.randrange(500)}" for _ in range(900)]
+    odd = lambda n: " ".join(rng.sample(plain, 20) + ["grumblefoo"] * n)
+    rows = [(odd(1 if i % 20 == 0 else 5), 1) for i in range(400)] + [(odd(i % 10 == 0), 0) for i in range(8000)]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"), sample_per_class=400)
+    assert model.scores[1] < 0.1 and model.scores[4] > 0.9
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], DDL)
     for result in (similar.link_similar(empty), repeats.remove_repeats(empty), mixing.mix_sources(empty),

@@ -27,7 +27,7 @@ from eventide.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, labels=labels)
     rejected = score_toxicity(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

@@ -175,6 +175,19 @@ def test_toxicity_scores_follow_the_class_ratio_of_the_whole_table(spark):
     assert model.scores[1] < 0.1 and model.scores[4] > 0.9
 
 
+def test_toxicity_reads_whole_texts_and_judges_their_worst_stretch(spark):
+    # Made-up texts whose odd words stand far behind the beginning.
+    rng = random.Random(3)
+    plain = [f"word{rng.randrange(500)}" for _ in range(900)]
+    long = lambda bad: " ".join(rng.choices(plain, k=3000) + ["grumblefoo"] * 4 * bad)
+    rows = [(i, long(i % 5 == 0), int(i % 5 == 0)) for i in range(100)]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    spread = " ".join(" ".join([*rng.choices(plain, k=3000), "grumblefoo"]) for _ in range(5))
+    table = spark.createDataFrame([(1, long(True)), (2, spread)], "doc_id long, text string")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(table, model).collect()}
+    assert got[1].score >= 0.3 > got[2].score and got[2].hits == 5
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], DDL)
     for result in (similar.link_similar(empty), repeats.remove_repeats(empty), mixing.mix_sources(empty),

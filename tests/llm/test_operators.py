@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -153,6 +154,21 @@ def test_licences_and_fingerprints(spark, docs):
     assert set(prints) == set(texts())
 
 
+def test_licences_are_known_by_their_whole_texts_and_headers(spark):
+    texts = {name: (files("eventide.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8")
+             for _, name, _ in licences.WHOLE_TEXTS}
+    want = {name: label for label, name, _ in licences.WHOLE_TEXTS}
+    # A made-up holder's name in place of the usual words.
+    texts["named"] = "Copyright 2020 X\n" + texts["bsd-3-clause"].replace("the copyright holder nor", "Some Odd Company Ltd nor")
+    want["named"] = "bsd"
+    rows = [(k, f"Some words before.\n{t}\nand after") for k, t in texts.items()] + [("none", "to deal in the software without restriction")]
+    got = {r.doc_id: r.labels.split(",") for r in
+           licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got.pop("none") == [""]
+    also = {"lgpl-2.1": {"gpl-2.0"}, "mpl-2.0": {"gpl-2.0"}}  # these texts name the other licence too
+    assert {k: set(v) - {"gpl", "apache"} for k, v in got.items()} == {k: {v} | also.get(k, set()) for k, v in want.items()}
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(1)
     plain = [f"word{rng.randrange(500)}" for _ in range(900)]

@@ -4,14 +4,20 @@ STARTs are joined with the ENDs of their ride within the time limit. A pair
 comes out as soon as both events are in; a START without an END comes out
 once event time, less the allowed lateness, has passed its limit. The join's
 state lives in Spark's state store and is dropped as event time moves on.
+
+Where lines may be late by any time, ``RideEventSink`` keeps all events of the
+stream in a table and decides the STARTs from the whole of it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.times import whole_minutes_between
+from eventide.plans.rides import starts_with_end
 from eventide.streaming.sinks import BatchFolderSink
 
 START_COLUMNS = ["file_name", "line_no", "ride_id", "taxi_id", "driver_id", "start_time"]
@@ -56,3 +62,26 @@ class RideOutcomeSink:
         done = self.completions(spark).withColumn("outcome", F.lit("completed"))
         return done.unionByName(self.timeouts.read(spark).withColumn("outcome", F.lit("timeout")),
                                 allowMissingColumns=True).select(*START_COLUMNS, "outcome", "end_time", "minutes")
+
+
+class RideEventSink:
+    """Every valid ride event of a stream, however late, to ``<folder>/events``."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.events = BatchFolderSink(f"{folder}/events")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.events(batch, batch_id)
+
+    def settle(self, spark: SparkSession) -> RideOutcomeSink:
+        """Decide every START by all events so far.
+
+        Completions and timeouts go to a new folder each time, so a line that
+        comes later changes the next settlement and no earlier one.
+        """
+        settled = RideOutcomeSink(f"{self.folder}/settled-{uuid.uuid4().hex}")
+        decided = starts_with_end(self.events.read(spark)).select(
+            *START_COLUMNS, F.col("m.event_time").alias("end_time"))
+        settled(decided, 0)
+        return settled

@@ -121,6 +121,26 @@ def test_ride_outcomes_across_restart(spark, tmp_path):
         (41, "timeout", None), (57, "completed", 67), (63, "timeout", None)]
 
 
+def test_ride_events_count_however_late_they_come(spark, tmp_path):
+    from eventide.sources.rides import parse_ride_lines, valid_rides
+    from eventide.streaming.rides import RideEventSink
+
+    # Made-up rides: those of January come after one of June.
+    parts = [["41,START,2026-06-04 06:10:00,2026-06-04 06:55:00,0,0,0,0,1,8,72"],
+             ["57,START,2026-01-04 06:12:30,2026-01-04 07:40:00,0,0,0,0,4,9,15"],
+             ["57,END,2026-01-04 06:12:30,2026-01-04 07:40:00,0,0,0,0,4,9,15",
+              "41,END,2026-06-04 06:10:00,2026-06-04 06:55:00,0,0,0,0,1,8,72",
+              "63,START,2026-01-05 09:20:15,2026-01-05 09:40:45,0,0,0,0,2,5,33"]]
+    source, sink = str(tmp_path / "source"), RideEventSink(str(tmp_path / "out"))
+    schema = spark.createDataFrame([], LOG_DDL).schema
+    for part, lines in enumerate(parts):
+        _deliver(spark, source, part, [(f"{part}.csv", i + 1, s) for i, s in enumerate(lines)], LOG_DDL)
+        stream = file_stream(spark, source, schema, pattern=f"{source}/part-*")
+        drain(valid_rides(parse_ride_lines(spark, stream)), sink, str(tmp_path / "checkpoint"))
+    assert sorted((r.ride_id, r.outcome, r.minutes) for r in sink.settle(spark).outcomes(spark).collect()) == [
+        (41, "completed", 45), (57, "completed", 87), (63, "timeout", None)]
+
+
 def test_live_sensor_job_gives_the_batch_windows(spark, data_root, tmp_path):
     from eventide.plans import sensors
     from eventide.streaming.sensors import SensorWindowJob

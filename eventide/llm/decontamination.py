@@ -39,9 +39,13 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def index_terms(docs: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
-    """Postings (``term``, ``doc``, ``at``) of the given terms in ``docs`` (``doc``, ``text``), written to ``folder``."""
-    found = docs.select("doc", F.posexplode(_words(F.col("text"))).alias("at", "word")).select(_lower(F.col("word")).alias("term"), "doc", "at")
-    return _written(found.join(terms, "term", "left_semi"), folder)
+    """Postings (``term``, ``doc``, ``id``, ``at``) of the given terms in ``docs`` (``doc``, ``id``, ``text``), written to ``folder``.
+
+    The empty term stands behind the last word of every document, so its place is the number of words.
+    """
+    found = docs.select("doc", "id", F.posexplode(F.array_append(_words(F.coalesce("text", F.lit(""))), "")).alias("at", "word"))
+    terms = terms.union(docs.sparkSession.createDataFrame([("",)], "term string"))
+    return _written(found.select(_lower(F.col("word")).alias("term"), "doc", "id", "at").join(terms, "term", "left_semi"), folder)
 
 
 def _lookups(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
@@ -86,14 +90,14 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     none, nor have items without an id. Repeated documents each give a row; NULL and empty texts have no words.
     """
     folder = run_folder(docs.sparkSession, "passages")
-    docs = docs.select(F.col(id_col), F.col(text_col).alias("text")).withColumn("doc", F.xxhash64(id_col, "text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
     tests = items.select(F.col(item_col).cast("string").alias("item_id"), F.transform(_words(F.col(item_text_col)), _lower).alias("words"))
     tests = _written(tests.where("item_id is not null and size(words) > 0").distinct()
                      .withColumn("item", F.xxhash64("item_id", "words")), f"{folder}/items")
     terms = _written(tests.select(F.explode("words").alias("term")).distinct(), f"{folder}/terms")
 
-    postings = index_terms(docs.where("text is not null"), terms, f"{folder}/postings")
-    counts = _written(postings.groupBy("term").agg(F.count("*").alias("n")), f"{folder}/counts")
+    postings = index_terms(docs, terms, f"{folder}/postings")
+    counts = _written(postings.where("term <> ''").groupBy("term").agg(F.count("*").alias("n")), f"{folder}/counts")
     lookups = _written(_lookups(tests, counts, window), f"{folder}/lookups")
     places = postings.join(lookups, "term").select("doc", "item", "pair", "rank", (F.col("at") - F.col("offset")).alias("shift"))
     bucket = F.floor(F.col("shift") / (slack + 1))
@@ -104,19 +108,20 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     met = rarest.join(second, ["doc", "item", "pair", "bucket"]).where(F.abs(F.col("shift") - F.col("other")) <= slack)
     tried = met.select("doc", "item", "shift").distinct().join(tests, "item").groupBy("doc").agg(
         F.collect_list(F.struct("item_id", "shift", "words")).alias("tried"))
-    tried = _written(tried, f"{folder}/tried")
 
-    words = docs.join(tried, "doc", "left").select(id_col, _words(F.coalesce("text", F.lit(""))).alias("words"), "tried")
-    compared = words.select(id_col, F.size("words").alias("n_words"), F.when(
-        F.col("tried").isNotNull(), F.transform(F.array(F.transform("words", _lower)), lambda w: _compare(w, F.col("tried"), window))[0]).alias("found"))
+    # Only these documents' texts are read again; each moves once, to its candidates.
+    words = docs.join(tried.hint("merge"), "doc").select("doc", F.transform(_words(F.col("text")), _lower).alias("words"), "tried")
+    compared = words.select("doc", _compare(F.col("words"), F.col("tried"), window).alias("found"))
     passages = F.filter("found", lambda p: F.size(p["starts"]) > 0)
-    result = compared.select(id_col, F.col("n_words").cast("long"), F.coalesce(passages, F.array()).alias("passages"), F.coalesce(
-        F.transform("found", lambda p: p["item_id"]), F.array()).alias("all"))
     inside = F.flatten(F.transform("passages", lambda p: F.flatten(
         F.transform(p["starts"], lambda s: F.sequence(s, s + p["size"] - 1)))))
-    return result.select(
-        id_col, "n_words", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "passages",
-        F.array_sort(F.array_except("all", F.transform("passages", lambda p: p["item_id"]))).alias("near"))
+    found = compared.select("doc", passages.alias("passages"), F.transform("found", lambda p: p["item_id"]).alias("all")).select(
+        "doc", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "passages",
+        F.array_sort(F.array_except("all", F.transform("passages", lambda p: p["item_id"]))).alias("near")).dropDuplicates(["doc"])
+    return (postings.where("term = ''").select(F.col("id").alias(id_col), "doc", F.col("at").cast("long").alias("n_words"))
+            .join(found, "doc", "left").select(
+                id_col, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("passages", F.array()).alias("passages"),
+                F.coalesce("near", F.array()).alias("near")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from eventide.tables import read_table
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LEAST, LONGEST, TOP, ABSORBED = 10, 3, 2000, 50
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 100_000
 FILTER_BITS = 1 << 27
 BITMAP = 1 << 15  # bits in one row of Spark's bitmap functions
 SCHEMA = "lang string, phrases array<string>, counts array<int>, gaps binary, codes binary"

@@ -83,6 +83,13 @@ FROM (SELECT *, (row_number() OVER (PARTITION BY key ORDER BY arrival_ts, task,
 GROUP BY key, window_no HAVING count(*) = 12
 """
 
+TALLY_SLIDING_COUNT_SQL = """
+SELECT key, ordinal, CAST(total AS BIGINT) AS total
+FROM (SELECT key, row_number() OVER w AS ordinal, sum(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS total
+      FROM tallies WINDOW w AS (PARTITION BY key ORDER BY arrival_ts, task, value NULLS FIRST))
+WHERE ordinal % 4 = 0
+"""
+
 SLIDING_KEY_SUM_SQL = """
 SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 2500) * 1000) AS window_end,
        CAST(sum(value) AS BIGINT) AS total

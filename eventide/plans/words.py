@@ -68,6 +68,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_totals(normalised_tokens(spark, data_dir).where(F.col("token") != ""))
 
 
+def arriving_words(lines: DataFrame) -> DataFrame:
+    """One row per whitespace token of each line, with its arrival time."""
+    return explode_tokens(lines, whitespace_split(F.col("line")), keep=("line_id", "arrival_ts")).withColumnRenamed("token", "word")
+
+
 def word_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token occurrence with its word's running count in arrival order."""
     toks = explode_tokens(text_lines(spark, data_dir), whitespace_split(F.col("line")),

@@ -11,6 +11,10 @@ so that state is decided and dropped once the watermark passes it:
 * ``short_trip_stream``: the ride's previous mark, kept while it is a start
   younger than the arrival bound.
 
+A key is split by time into parts as long as the bound, and each row that may end a
+match also goes to the part before its own. So a match lies within one part, and a
+key with a large share of all rows is spread over many tasks.
+
 End of input: a row far in the future moves the watermark past everything,
 so every pending key times out and is decided. The pandas functions work
 on epoch integers; the timestamp columns stay only to carry the watermark.
@@ -26,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+
 def _frames(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     """The group's new rows as one frame; no copy when they came in one batch."""
     parts = [p for p in rows if len(p)]
@@ -34,6 +39,20 @@ def _frames(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
+def _next_of(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that have a later end, with the first such end of each."""
+    place = np.searchsorted(ends, starts, side="right")
+    found = place < len(ends)
+    return starts[found], ends[place[found]]
+
+
+def _arrows(first: pd.Series, last: pd.Series) -> np.ndarray:
+    """``first => last``, None where either is missing."""
+    first, last = first.to_numpy(object), last.to_numpy(object)
+    known = ~(pd.isna(first) | pd.isna(last))
+    return np.where(known, np.where(known, first, "") + np.full(len(first), " => ", object) + np.where(known, last, ""), None)
+
+
 # ---------------------------------------------------------------- followed_by
 
 FOLLOWED_OUT = "id long, start_seq long, end_seq long, matched string"
@@ -43,15 +62,14 @@ FOLLOWED_STATE = "seqs array<long>, kinds array<string>, vals array<string>, ts
 def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2 minutes",
                        start: str = "A", end: str = "C") -> DataFrame:
     """Streaming form of ``followed_by`` on (id, seq, kind, value, ts)."""
+    bound_us = bound_ms * 1000
+    part = F.floor(F.unix_micros("ts") / F.lit(bound_us))
     prepared = (events.where(F.col("kind").isin(start, end) | F.col("kind").isNull())
-                .select("id", "seq", "kind", "value", "ts",
-                        F.unix_micros("ts").alias("ts_us"))
+                .select("id", "seq", "kind", "value", "ts", F.unix_micros("ts").alias("ts_us"),
+                        F.explode(F.when(F.col("kind") == end, F.array(part, part - 1)).otherwise(F.array(part))).alias("part"))
                 .withWatermark("ts", wait))
 
-    bound_us = bound_ms * 1000
-
     def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (key_id,) = key
         if state.exists:
             seqs, kinds, vals, ts = state.get
             held = pd.DataFrame({"seq": list(seqs), "kind": list(kinds), "value": list(vals),
@@ -66,18 +84,13 @@ def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2
         held = held.astype({"seq": "int64", "ts_us": "int64"}).sort_values(["ts_us", "seq"],
                                                                           ignore_index=True)
         wm = state.getCurrentWatermarkMs() * 1000
-        out = []
         is_start = (held["kind"] == start).to_numpy()
         is_end = (held["kind"] == end).to_numpy()
         ts = held["ts_us"].to_numpy()
         decided = is_start & (ts + bound_us <= wm)
-        end_idx = np.flatnonzero(is_end)
-        for i in np.flatnonzero(decided):
-            j = end_idx[np.searchsorted(end_idx, i, side="right"):]
-            if len(j) and ts[j[0]] < ts[i] + bound_us:
-                a_val, c_val = held.at[i, "value"], held.at[j[0], "value"]
-                matched = None if a_val is None or c_val is None else f"{a_val} => {c_val}"
-                out.append((key_id, int(held.at[i, "seq"]), int(held.at[j[0], "seq"]), matched))
+        first, last = _next_of(np.flatnonzero(decided), np.flatnonzero(is_end))
+        in_time = ts[last] < ts[first] + bound_us
+        first, last = held.iloc[first[in_time]], held.iloc[last[in_time]]
         pending = is_start & ~decided
         floor = ts[pending].min() if pending.any() else wm
         keep = pending | (is_end & (ts >= min(floor, wm)))
@@ -90,17 +103,18 @@ def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2
             state.setTimeoutTimestamp(int(max(wake, wm)) // 1000 + 1)
         else:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["id", "start_seq", "end_seq", "matched"])
+        if len(first):
+            yield pd.DataFrame({"id": key[0], "start_seq": first["seq"].to_numpy(), "end_seq": last["seq"].to_numpy(),
+                                "matched": _arrows(first["value"], last["value"])})
 
-    return prepared.groupBy("id").applyInPandasWithState(
+    return prepared.groupBy("id", "part").applyInPandasWithState(
         step, FOLLOWED_OUT, FOLLOWED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # ---------------------------------------------------------------- short trips
 
 TRIP_OUT = "ride_id long, start_seq long, end_seq long, label string"
-TRIP_STATE = "seq long, kind string, event_us long, arrival_us long"
+TRIP_STATE = "seq long, event_us long, arrival_us long"
 
 
 def short_trip_stream(marks: DataFrame, arrival_bound_ms: int = 5_000,
@@ -111,14 +125,15 @@ def short_trip_stream(marks: DataFrame, arrival_bound_ms: int = 5_000,
     ``arrival_bound_ms`` after its arrival. Rows of one instant may come in
     several batches, up to ``wait`` behind the newest row.
     """
+    bound_us = arrival_bound_ms * 1000
+    part = F.floor(F.unix_micros("arrival_ts") / F.lit(bound_us))
     prepared = (marks.select("ride_id", "seq", "kind", "arrival_ts",
                              F.unix_micros("event_time").alias("event_us"),
-                             F.unix_micros("arrival_ts").alias("arrival_us"))
+                             F.unix_micros("arrival_ts").alias("arrival_us"),
+                             F.posexplode(F.array(part, part - 1)).alias("copy", "part"))
                 .withWatermark("arrival_ts", wait))
-    bound_us = arrival_bound_ms * 1000
 
     def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ride,) = key
         if state.hasTimedOut:
             state.remove()
             return
@@ -126,27 +141,29 @@ def short_trip_stream(marks: DataFrame, arrival_bound_ms: int = 5_000,
         if not len(new):
             return
         new = new.sort_values(["arrival_us", "seq"], ignore_index=True)
-        prev = state.get if state.exists else None
-        out = []
-        for row in new.itertuples(index=False):
-            if (prev is not None and prev[1] == "S" and row.kind == "E"
-                    and prev[2] is not None and not pd.isna(prev[2]) and not pd.isna(row.event_us)
-                    and row.arrival_us < prev[3] + bound_us):
-                diff = int(row.event_us) - int(prev[2])
-                minutes = diff // 60_000_000 if diff >= 0 else -((-diff) // 60_000_000)
-                if minutes < short_minutes:
-                    out.append((ride, int(prev[0]), int(row.seq), f"short {minutes}"))
-            prev = (int(row.seq), row.kind, None if pd.isna(row.event_us) else int(row.event_us),
-                    int(row.arrival_us))
-        if prev[1] == "S":
-            state.update(prev)
-            state.setTimeoutTimestamp(int((prev[3] + bound_us) // 1000) + 1)
-        else:
+        # Only a part's own starts count; rows of the next part can end them.
+        new["open"] = (new["kind"] == "S") & (new["copy"] == 0)
+        if state.exists:
+            seq, event, arrival = state.get
+            before = pd.DataFrame({"seq": [seq], "event_us": [event], "arrival_us": [arrival], "kind": ["S"], "open": [True]})
+            new = pd.concat([before, new[before.columns]], ignore_index=True)
+        first, then = new.iloc[:-1].reset_index(drop=True), new.iloc[1:].reset_index(drop=True)
+        took = then["event_us"].astype("float") - first["event_us"].astype("float")
+        minutes = np.trunc(took / 60_000_000)
+        found = (first["open"] & (then["kind"] == "E") & (then["arrival_us"] < first["arrival_us"] + bound_us)
+                 & (minutes < short_minutes))  # false where a time is missing
+        last = new.iloc[-1]
+        if last["open"]:
+            event = None if pd.isna(last["event_us"]) else int(last["event_us"])
+            state.update((int(last["seq"]), event, int(last["arrival_us"])))
+            state.setTimeoutTimestamp(int((last["arrival_us"] + bound_us) // 1000) + 1)
+        elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["ride_id", "start_seq", "end_seq", "label"])
+        if found.any():
+            yield pd.DataFrame({"ride_id": key[0], "start_seq": first["seq"][found], "end_seq": then["seq"][found],
+                                "label": "short " + minutes[found].astype("int64").astype(str)})
 
-    return prepared.groupBy("ride_id").applyInPandasWithState(
+    return prepared.groupBy("ride_id", "part").applyInPandasWithState(
         step, TRIP_OUT, TRIP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -167,27 +184,25 @@ def followed_by_in_arrival(rows: DataFrame, start: str = "A", end: str = "C") ->
         "id", "file_name", "line_no", "kind", "value")
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (key_id,) = key
-        files, lines, vals = (list(x) for x in state.get) if state.exists else ([], [], [])
         new = _frames(batches)
-        out = []
-        if len(new):
-            for row in new.sort_values(["file_name", "line_no"]).itertuples(index=False):
-                if row.kind == start:
-                    files.append(row.file_name)
-                    lines.append(int(row.line_no))
-                    vals.append(row.value)
-                else:
-                    for f, ln, v in zip(files, lines, vals):
-                        matched = None if v is None or row.value is None else f"{v} => {row.value}"
-                        out.append((key_id, f, ln, matched))
-                    files, lines, vals = [], [], []
-        if files:
-            state.update((files, lines, vals))
+        if not len(new):
+            return
+        rows = new.sort_values(["file_name", "line_no"])[["file_name", "line_no", "kind", "value"]]
+        if state.exists:
+            files, lines, vals = (list(x) for x in state.get)
+            rows = pd.concat([pd.DataFrame({"file_name": files, "line_no": lines, "kind": start, "value": vals}), rows])
+        is_start = (rows["kind"] == start).to_numpy()
+        first, last = _next_of(np.flatnonzero(is_start), np.flatnonzero(~is_start))
+        ends = np.flatnonzero(~is_start)
+        still_open = rows.iloc[ends[-1] + 1 if len(ends) else 0:]
+        if len(still_open):
+            state.update(tuple(still_open[c].tolist() for c in ("file_name", "line_no", "value")))
         elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["id", "start_file", "start_line", "matched"])
+        if len(first):
+            first, last = rows.iloc[first], rows.iloc[last]
+            yield pd.DataFrame({"id": key[0], "start_file": first["file_name"].to_numpy(), "start_line": first["line_no"].to_numpy(),
+                                "matched": _arrows(first["value"], last["value"])})
 
     return prepared.groupBy("id").applyInPandasWithState(
         step, PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)

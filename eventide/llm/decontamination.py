@@ -41,10 +41,9 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 def index_terms(docs: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
     """Postings (``term``, ``doc``, ``id``, ``at``) of the given terms in ``docs`` (``doc``, ``id``, ``text``), written to ``folder``.
 
-    The empty term stands behind the last word of every document, so its place is the number of words.
+    An empty term, if asked for, stands behind the last word of every document: its place is the number of words.
     """
     found = docs.select("doc", "id", F.posexplode(F.array_append(_words(F.coalesce("text", F.lit(""))), "")).alias("at", "word"))
-    terms = terms.union(docs.sparkSession.createDataFrame([("",)], "term string"))
     return _written(found.select(_lower(F.col("word")).alias("term"), "doc", "id", "at").join(terms, "term", "left_semi"), folder)
 
 
@@ -94,7 +93,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     tests = items.select(F.col(item_col).cast("string").alias("item_id"), F.transform(_words(F.col(item_text_col)), _lower).alias("words"))
     tests = _written(tests.where("item_id is not null and size(words) > 0").distinct()
                      .withColumn("item", F.xxhash64("item_id", "words")), f"{folder}/items")
-    terms = _written(tests.select(F.explode("words").alias("term")).distinct(), f"{folder}/terms")
+    size_mark = docs.sparkSession.range(1).select(F.lit("").alias("term"))
+    terms = _written(tests.select(F.explode("words").alias("term")).union(size_mark).distinct(), f"{folder}/terms")
 
     postings = index_terms(docs, terms, f"{folder}/postings")
     counts = _written(postings.where("term <> ''").groupBy("term").agg(F.count("*").alias("n")), f"{folder}/counts")

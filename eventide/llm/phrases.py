@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,20 @@ def _longer(bits: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return join
 
 
+@contextmanager
+def _blocks_a_batch(spark: SparkSession, rows: int = 8):
+    """Read blocks a few at a time: each is as large as thousands of ordinary rows."""
+    names = ["spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = [spark.conf.get(name) for name in names]
+    for name in names:
+        spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+
+
 def _frequent_bits(spark: SparkSession, frequent: DataFrame) -> Broadcast:
     """A bit for each frequent phrase, in ``FILTER_BITS`` bits."""
     slot = F.crc32(F.concat("lang", F.lit(" "), "phrase")) % FILTER_BITS
@@ -137,19 +152,20 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     spark = docs.sparkSession
     folder = run_folder(spark, "phrases")
     blocks = docs.select(F.coalesce(lang_col, F.lit("und")), F.col(text_col)).mapInArrow(_word_blocks(block_words), SCHEMA)
-    totals, found = None, {}
-    for length in range(1, longest + 1):
-        blocks.write.option("compression", "zstd").parquet(f"{folder}/occurrences-{length}")
-        blocks = spark.read.parquet(f"{folder}/occurrences-{length}")
-        if length == 1:
-            totals = blocks.groupBy("lang").agg(F.sum(F.aggregate(
-                "counts", F.lit(0).cast("long"), lambda n, c: n + c)).alias("n"))
-        (blocks.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("p"))
-         .groupBy("lang", F.col("p.phrases").alias("phrase")).agg(F.sum("p.counts").alias("f"))
-         .where(F.col("f") >= least).write.parquet(f"{folder}/frequent-{length}"))
-        found[length] = spark.read.parquet(f"{folder}/frequent-{length}")
-        if length < longest:
-            blocks = blocks.mapInArrow(_longer(_frequent_bits(spark, found[length])), SCHEMA)
+    blocks.write.option("compression", "zstd").parquet(f"{folder}/occurrences-1")
+    totals = spark.read.parquet(f"{folder}/occurrences-1").groupBy("lang").agg(
+        F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c)).alias("n"))
+    found = {}
+    with _blocks_a_batch(spark):
+        for length in range(1, longest + 1):
+            blocks = spark.read.parquet(f"{folder}/occurrences-{length}")
+            (blocks.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("p"))
+             .groupBy("lang", F.col("p.phrases").alias("phrase")).agg(F.sum("p.counts").alias("f"))
+             .where(F.col("f") >= least).write.parquet(f"{folder}/frequent-{length}"))
+            found[length] = spark.read.parquet(f"{folder}/frequent-{length}")
+            if length < longest:
+                blocks.mapInArrow(_longer(_frequent_bits(spark, found[length])), SCHEMA) \
+                    .write.option("compression", "zstd").parquet(f"{folder}/occurrences-{length + 1}")
     return totals, found
 
 

@@ -14,16 +14,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.aggregates import aggregate_by
+from eventide.operators.pairs import first_later_match
 from eventide.operators.watermarks import behind, tumbling_end_ms, with_late_flag, with_watermark_ms
 from eventide.operators.windows import time_window_aggregate, window_fold, window_process
 from eventide.tables import read_table
 
 
-
 def arrival_order():
     """Arrival order of readings: ``arrival_ts``, then ``seq``."""
     return [F.col("arrival_ts"), F.col("seq")]
 
+
 LATE_BOUND_MS = 5_000
 PERIODIC_BOUND_MS = 60_000
 MARKER_SENSOR = "sensor_1"
@@ -323,3 +325,73 @@ SELECT sensor_id, min(temperature) AS min_temp, max(temperature) AS max_temp,
        (epoch_us(arrival_ts) // 5000000 + 1) * 5000 AS end_ms
 FROM readings GROUP BY sensor_id, end_ms
 """
+
+
+HOUR_MS = 3_600_000
+
+
+class LineFit:
+    """Least-squares line of temperature over time, from means and centred sums that can be merged."""
+
+    state = "n long, t double, y double, tt double, ty double"
+    result = "n_readings long, mean_temp double, trend double"
+
+    def create(self) -> tuple:
+        return 0, 0.0, 0.0, 0.0, 0.0
+
+    def add(self, acc: tuple, rows) -> tuple:
+        t, y = rows["in_hour"].to_numpy(float), rows["temperature"].to_numpy(float)
+        dt = t - t.mean()
+        return self.merge(acc, (len(t), t.mean(), y.mean(), float(dt @ dt), float(dt @ (y - y.mean()))))
+
+    def merge(self, a: tuple, b: tuple) -> tuple:
+        n = a[0] + b[0]
+        share, dt, dy = b[0] / n, b[1] - a[1], b[2] - a[2]
+        both = a[0] * share
+        return n, a[1] + dt * share, a[2] + dy * share, a[3] + b[3] + dt * dt * both, a[4] + b[4] + dt * dy * both
+
+    def finish(self, acc: tuple) -> tuple:
+        n, _, mean, tt, ty = acc
+        trend = ty / tt * HOUR_MS if tt else None
+        return n, mean, 0.0 if trend is not None and abs(trend) < 1e-6 else trend
+
+
+def _finite(df: DataFrame) -> DataFrame:
+    return df.where("temperature is not null and not isnan(temperature) and abs(temperature) < double('infinity')")
+
+
+def sensor_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and hour, the mean temperature and how fast it rises or falls, in degrees per hour."""
+    hour = F.floor(F.col("ts_ms") / HOUR_MS)
+    rows = _finite(read_table(spark, data_dir, "readings")).select(
+        "sensor_id", F.timestamp_millis(hour * HOUR_MS).alias("hour_start"), (F.col("ts_ms") - hour * HOUR_MS).alias("in_hour"), "temperature")
+    return aggregate_by(rows, ["sensor_id", "hour_start"], LineFit())
+
+
+HOURLY_TREND_SQL = """
+SELECT sensor_id, make_timestamp(h * 3600000000) AS hour_start, count(*) AS n_readings, avg(temperature) AS mean_temp,
+       CASE WHEN min(ts_ms) = max(ts_ms) THEN NULL
+            WHEN abs(regr_slope(temperature, (ts_ms - h * 3600000) / 3600000)) < 0.000001 THEN 0
+            ELSE regr_slope(temperature, (ts_ms - h * 3600000) / 3600000) END AS trend
+FROM (SELECT *, CAST(floor(ts_ms / 3600000) AS BIGINT) AS h FROM readings WHERE isfinite(temperature))
+GROUP BY sensor_id, h
+"""
+
+
+def sensor_sudden_rises(spark: SparkSession, data_dir: str, degrees: float = 5.0, within_ms: int = 60_000) -> DataFrame:
+    """Readings that the same sensor tops by ``degrees`` within a minute, each with the first reading to do so."""
+    rows = _finite(read_table(spark, data_dir, "readings")).select("seq", "sensor_id", "ts_ms", "temperature")
+    found = first_later_match(rows, ["sensor_id"], "ts_ms", "seq", within_ms,
+                              lambda first, then: then["temperature"] - first["temperature"] >= degrees)
+    return found.select(F.col("first.seq").alias("start_seq"), "first.sensor_id", F.col("then.seq").alias("end_seq"),
+                        (F.col("then.temperature") - F.col("first.temperature")).alias("rise"))
+
+
+SENSOR_SUDDEN_RISES_SQL = """
+SELECT a.seq AS start_seq, a.sensor_id, arg_min(b.seq, (b.ts_ms, b.seq)) AS end_seq,
+       arg_min(b.temperature - a.temperature, (b.ts_ms, b.seq)) AS rise
+FROM readings a JOIN readings b ON a.sensor_id = b.sensor_id AND b.ts_ms >= a.ts_ms AND b.ts_ms < a.ts_ms + 60000
+WHERE (b.ts_ms > a.ts_ms OR b.seq > a.seq) AND isfinite(a.temperature) AND isfinite(b.temperature)
+      AND b.temperature - a.temperature >= 5
+GROUP BY a.seq, a.sensor_id
+"""

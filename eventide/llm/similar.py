@@ -238,14 +238,21 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     band = F.floor(F.log("n") / F.lit(math.log(1 / threshold) + 1e-9))
     banded = labelled.withColumn("low", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
         "band", band + F.col("low").cast("int"))
-    mixed_groups = banded.groupBy("key", "band").agg(
-        F.count("*").alias("rows"), F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
-    parts = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
-    here = F.pmod("id", parts)
-    tiled = (banded.join(mixed_groups, ["key", "band"])
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select("id", "label", "low", F.when(here == F.col("other"), -1).otherwise(here).alias("part"),
-                     _tile(F.col("key"), F.col("band"), F.least(here, "other"), F.greatest(here, "other"))))
+    # Rows with a group's most common label need no comparison with each other, nor do two rows of the lower band.
+    sizes = banded.groupBy("key", "band", "label").agg(F.count("*").alias("rows"), F.min("low").alias("low"))
+    mixed_groups = sizes.groupBy("key", "band").agg(
+        F.sum("rows").alias("rows"), F.max(F.struct("rows", "label")).alias("main"), F.count("*").alias("labels"),
+        F.min("low").alias("only_low")).where("labels > 1 and not only_low").drop("labels", "only_low")
+    is_main = (F.col("rows") > TILE_ROWS) & (F.col("label") == F.col("main.label"))
+    main_rows = F.when(F.col("rows") > TILE_ROWS, F.col("main.rows")).otherwise(0)
+    tiled = banded.join(mixed_groups, ["key", "band"]).withColumns({
+        "is_main": is_main, "mains": F.ceil(main_rows / TILE_ROWS).cast("int"),
+        "others": F.ceil((F.col("rows") - main_rows) / TILE_ROWS).cast("int")}).withColumns({
+            "here": F.when(F.col("is_main"), F.pmod("id", "mains")).otherwise(F.col("mains") + F.pmod("id", "others")),
+            "other": F.explode(F.sequence(F.when(F.col("is_main"), F.col("mains")).otherwise(0), F.col("mains") + F.col("others") - 1))})
+    here, other = F.col("here"), F.col("other")
+    tiled = tiled.select("id", "label", "low", F.when(here == other, -1).otherwise(here).alias("part"),
+                         _tile(F.col("key"), F.col("band"), F.least(here, other), F.greatest(here, other)))
     hits = _by_tile(tiled.join(kept.select("id", "n", "bits"), "id").select("tile", "id", "label", "low", "part", "n", "bits")) \
         .mapInArrow(_promising(threshold), "tile long, id long, label long")
     more = _by_tile(hits.join(docs, "id")).mapInArrow(_link(shingle, threshold), "u long, v long")

@@ -209,3 +209,21 @@ def test_empty_tables_give_empty_results(spark):
     for result in (similar.link_similar(empty), repeats.remove_repeats(empty), mixing.mix_sources(empty),
                    licences.scan_licences(empty), identifiers.find_identifiers(empty), fingerprints.compare_edited(empty)):
         assert result.count() == 0
+
+
+def test_a_large_group_of_near_copies_that_dont_all_link(spark):
+    rng = random.Random(8)
+    rows, intact = [], np.ones((1600, 146), np.float32)  # only shingles without a changed word are shared
+    for i in range(len(intact)):
+        words = [f"b{k}" for k in range(150)]
+        for k in rng.sample(range(150), rng.choice([1, 2, 3, 5, 6, 7])):
+            words[k] = f"changed{i}"
+            intact[i, max(0, k - 4):k + 1] = 0
+        rows.append((i, " ".join(words)))
+    sizes = np.array([len({tuple(w[k:k + 5]) for k in range(146)}) for w in (t.split() for _, t in rows)])
+    shared = intact @ intact.T
+    linked, label = 100 * shared >= 75 * (sizes[:, None] + sizes - shared), np.arange(len(rows))
+    while (new := np.where(linked, label, len(rows)).min(1).clip(max=label)).tolist() != label.tolist():
+        label = new
+    got = {r.doc_id: r.component_id for r in similar.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert 50 < len({*label.tolist()}) and got == dict(enumerate(label.tolist()))

@@ -59,17 +59,18 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the smallest id is written whole and the others refer to it. A NULL body
-    is an empty payload; rows with a NULL id are written with id 0's place
-    taken by ``None``, and read back with a NULL id.
+    is an empty payload. Rows that share an id are separate records, each with
+    its own body. Rows with a NULL id are written whole and read back with a NULL id.
     """
     body = F.coalesce(F.col(body_col), F.lit(""))
-    pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), body.alias("body"))
-    keys = pages.select("id", F.sha1(F.col("body").cast("binary")).alias("sha"), F.octet_length("body").alias("n"))
+    pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), body.alias("body")).withColumn(
+        "sha", F.sha1(F.col("body").cast("binary")))
+    keys = pages.select("id", "sha", F.octet_length("body").alias("n"))
     # One row per distinct payload and then per repeated page: ids only, no bodies.
     first = keys.where(F.col("n") >= min_bytes).groupBy("sha").agg(F.min("id").alias("first"),
                                                                   F.count("*").alias("copies"))
     repeats = (keys.join(first.where("copies > 1"), "sha").where("id > first")
-               .select("id", F.col("first").alias("refers_to")).distinct())
+               .select("id", "sha", F.col("first").alias("refers_to")).distinct())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     [gzip.compress(warc_record(i, u, b.encode(), r), 3, mtime=0)
                      for i, u, b, r in zip(*columns)], pa.binary())], names=["member"])
 
-    (pages.join(repeats, "id", "left").select("id", "url", "body", "refers_to")
+    (pages.join(repeats, ["id", "sha"], "left").select("id", "url", "body", "refers_to")
      .mapInArrow(write, "member binary").select(F.col("member").cast("string").alias("value"))
      .write.option("lineSep", SEPARATOR.decode("latin-1")).option("encoding", "ISO-8859-1")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))

@@ -140,6 +140,7 @@ def _cut(size: int):
         for doc, text in zip(docs["id"].to_pylist(), texts_of(docs["text"].combine_chunks())):
             words = text.split()
             starts = s[np.searchsorted(d, doc):np.searchsorted(d, doc, "right")]
+            starts = starts[starts + size <= len(words)]  # others belong to a longer text with the same id
             kept = words
             if len(starts):
                 edge = np.zeros(len(words) + 1, np.int64)
@@ -164,6 +165,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``n_removed`` and ``kept`` (the other words, joined by one blank, UTF-8).
     NULL and short texts keep all their words. Ids are integers; rows that
     share an id are taken as copies of one document, and a NULL id comes last.
+    If such rows differ in text, each loses the places found in any of them.
     """
     last = F.lit(2**63 - 1)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).alias("text"))

@@ -61,12 +61,12 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix in reading order: documents as often as it takes them, the last of a source cut to fit."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "taken", "size", "finish")
+    taken = mix_sources(docs).where("taken > 0").select("doc_id", *[F.col(c).alias(f"_{c}") for c in ("taken", "size", "finish")])
     words = F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), " ")
-    return (docs.join(taken, "doc_id").withColumn("text", F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("text")))
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("_taken").cast("int")), " ")
+    return (docs.join(taken, "doc_id").withColumn("text", F.when(F.col("_taken") < F.col("_size"), cut).otherwise(F.col("text")))
             .withColumn("n_chars", F.length("text").cast("long"))
-            .repartitionByRange("finish", "doc_id").sortWithinPartitions("finish", "doc_id").select(docs.columns))
+            .repartitionByRange("_finish", "doc_id").sortWithinPartitions("_finish", "doc_id").select(docs.columns))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

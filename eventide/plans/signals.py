@@ -188,3 +188,12 @@ FROM (SELECT id, file_name, line_no, trim(kind) AS kind, trim(value) AS value,
       FROM ({SIGNAL_CSV_SCAN_SQL}))
 WHERE kind = 'A' AND m IS NOT NULL
 """
+
+SIGNAL_ALARMS_SQL = """
+WITH s AS (SELECT *, CASE WHEN kind = 'C' THEN struct_pack(at := arrival_ts, seq := seq) END AS c FROM signals),
+     f AS (SELECT *, first_value(c IGNORE NULLS) OVER (PARTITION BY id ORDER BY arrival_ts, seq
+                                                       ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n FROM s)
+SELECT seq AS start_seq, id, CASE WHEN ok THEN 'matched' ELSE 'alarm' END AS outcome, CASE WHEN ok THEN n.seq END AS end_seq,
+       CASE WHEN ok THEN n.at ELSE arrival_ts + INTERVAL 5 SECONDS END AS decided_at
+FROM (SELECT *, coalesce(n.at < arrival_ts + INTERVAL 5 SECONDS, false) AS ok FROM f WHERE kind = 'A')
+"""

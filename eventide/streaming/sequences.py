@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventide.streaming.sinks import BatchFolderSink
+
 
 def _frames(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     """The group's new rows as one frame; no copy when they came in one batch."""
@@ -111,6 +113,70 @@ def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2
         step, FOLLOWED_OUT, FOLLOWED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+# --------------------------------------------------------------------- alarms
+
+ALARM_OUT = "start_seq long, id long, outcome string, end_seq long, decided_at timestamp"
+ALARM_STATE = "seqs array<long>, kinds array<string>, times array<long>"
+
+
+def alarm_stream(signals: DataFrame, bound_ms: int = 5_000, start: str = "A", end: str = "C") -> DataFrame:
+    """Each start with its outcome: ``matched`` by the first end of its id to arrive in time, or ``alarm``.
+
+    The clock is ``arrival_ts``. A row without a kind only moves the clock, so a live job adds
+    such rows from a timer (Spark's ``rate`` source), and an alarm never waits for the next signal.
+    """
+    bound_us = bound_ms * 1000
+    part = F.floor(F.unix_micros("arrival_ts") / F.lit(bound_us))
+    prepared = (signals.where(F.col("kind").isin(start, end) | F.col("kind").isNull())
+                .select("id", "seq", "kind", "arrival_ts", F.unix_micros("arrival_ts").alias("us"),
+                        F.explode(F.when(F.col("kind") == end, F.array(part, part - 1)).otherwise(F.array(part))).alias("part"))
+                .withWatermark("arrival_ts", "1 millisecond"))  # rows at the watermark itself count as late
+
+    def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.DataFrame() if state.hasTimedOut else _frames(rows)
+        held = pd.DataFrame(dict(zip(["seq", "kind", "us"], state.get if state.exists else ([], [], []))))
+        if len(new):
+            held = pd.concat([held, new.loc[new["kind"].notna(), ["seq", "kind", "us"]]], ignore_index=True)
+        held = held.astype({"seq": "int64", "us": "int64"}).sort_values(["us", "seq"], ignore_index=True)
+        now, us = state.getCurrentWatermarkMs() * 1000, held["us"].to_numpy()
+        is_start = (held["kind"] == start).to_numpy()
+        due = np.flatnonzero(is_start & (us + bound_us <= now))
+        first, last = _next_of(due, np.flatnonzero(~is_start))
+        end_of = pd.Series(last, first, dtype="int64")[us[last] < us[first] + bound_us]
+        still = is_start & (us + bound_us > now)
+        keep = still | (~is_start & (us + bound_us > now))
+        keep |= ~is_start & (us >= (us[still].min() if still.any() else np.iinfo("int64").max))
+        if keep.any():
+            state.update(tuple(held.loc[keep, c].tolist() for c in ("seq", "kind", "us")))
+            state.setTimeoutTimestamp(int(max(us[keep].min() + bound_us, now)) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if len(due):
+            ends = end_of.reindex(due)
+            found = ends.notna().to_numpy()
+            at = np.where(found, us[ends.fillna(0).astype("int64")], us[due] + bound_us)
+            yield pd.DataFrame({
+                "start_seq": held["seq"].to_numpy()[due], "id": key[0], "outcome": np.where(found, "matched", "alarm"),
+                "end_seq": pd.array(np.where(found, held["seq"].to_numpy()[ends.fillna(0).astype("int64")], 0), "Int64").copy(),
+                "decided_at": pd.to_datetime(at, unit="us")}).assign(end_seq=lambda d: d["end_seq"].where(found))
+
+    return prepared.groupBy("id", "part").applyInPandasWithState(
+        step, ALARM_OUT, ALARM_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+class AlarmSink:
+    """Matches as the main output (``matches``), alarms beside them (``alarms``)."""
+
+    def __init__(self, folder: str):
+        self.matches, self.alarms = BatchFolderSink(f"{folder}/matches"), BatchFolderSink(f"{folder}/alarms")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        self.matches(batch.where("outcome = 'matched'"), batch_id)
+        self.alarms(batch.where("outcome = 'alarm'"), batch_id)
+        batch.unpersist()
+
+
 # ---------------------------------------------------------------- short trips
 
 TRIP_OUT = "ride_id long, start_seq long, end_seq long, label string"

@@ -119,27 +119,24 @@ MARKS_DDL = "seq bigint, ride_id bigint, kind string, local_time string, arrival
 
 
 def test_short_trips_and_labels(spark, tmp_path):
-    # Berlin wall times (UTC+1 on these dates), each S right before its E.
-    marks = [(21, "S", "2026-03-04 08:00:00"), (21, "E", "2026-03-04 18:30:00"),
-             (22, "S", "2026-03-04 09:15:30"), (22, "E", "2026-03-04 09:52:00"),
-             (23, "S", "2026-03-04 10:00:00"), (23, "E", "2026-03-04 12:20:00"),
-             (24, "S", "2026-03-04 13:05:00"), (24, "E", "2026-03-04 14:40:59"),
-             (25, "S", "2026-03-04 15:00:00"), (26, "s", "2026-03-04 15:10:00"),
-             (27, "S", "2026-3-4 15:20:00")]
-    rows = [(i + 1, r, k, t, at(i)) for i, (r, k, t) in enumerate(marks)]
+    # Limits of the rule: 120 minutes are long, arrivals 5 s apart are too far, and only the very next mark counts.
+    marks = [(0, 70, "S", "06:00:00"), (1, 70, "E", "07:59:59"), (2, 71, "S", "06:00:00"), (3, 71, "E", "08:00:00"),
+             (10, 72, "S", "07:00:00"), (15, 72, "E", "07:10:00"), (20, 73, "S", "09:00:00"), (21, 73, "E", "08:57:30"),
+             (30, 74, "S", "10:00:00"), (31, 74, "S", "10:01:00"), (32, 74, "E", "10:04:00"), (40, 75, "e", "11:00:00")]
+    rows = [(i + 1, r, k, f"2026-03-03 {t}", at(sec)) for i, (sec, r, k, t) in enumerate(marks)]
     folder = write_tables(spark, tmp_path, {"trip_marks": (rows, MARKS_DDL)})
-    short = {(r.ride_id, r.label) for r in trips.short_trips(spark, folder).collect()}
-    assert short == {(22, "short 36"), (24, "short 95")}
-    labels = {(r.ride_id, r.label) for r in trips.trip_duration_labels(spark, folder).collect()}
-    assert labels == {(21, "long 630"), (22, "short 36"), (23, "long 140"), (24, "short 95")}
+    short = {(r.start_seq, r.label) for r in trips.short_trips(spark, folder).collect()}
+    assert short == {(1, "short 119"), (7, "short -2"), (10, "short 3")}
+    labels = {(r.start_seq, r.label) for r in trips.trip_duration_labels(spark, folder).collect()}
+    assert labels == short | {(3, "long 120"), (5, "short 10")}
     timeouts = {r.ride_id for r in trips.trip_timeouts(spark, folder).collect()}
-    assert timeouts == {21, 23, 25}
+    assert timeouts == {71, 73}
     rejects = {(r.ride_id, r.reason) for r in trips.trip_mark_rejects(spark, folder).collect()}
-    assert rejects == {(26, "kind"), (27, "time")}
+    assert rejects == {(75, "kind")}
     times = {r.seq: r.event_time for r in trips.trip_mark_times(spark, folder).collect()}
-    assert times[1].replace(tzinfo=None) == datetime(2026, 3, 4, 7, 0, 0)
+    assert times[1].replace(tzinfo=None) == datetime(2026, 3, 3, 5, 0, 0)  # the fleet's zone is an hour ahead
     export = {r.line for r in trips.trip_mark_export(spark, folder).collect()}
-    assert "[21 S 2026-03-04 08:00:00]" in export
+    assert "[73 E 2026-03-03 08:57:30]" in export
 
 
 TALLIES_DDL = "key bigint, value bigint, task int, arrival_ts timestamp"

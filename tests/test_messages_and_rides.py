@@ -161,18 +161,13 @@ def test_ride_export_round_trip(spark, data_root):
 
 
 def test_ride_order_ties(spark, tmp_path):
-    lines = ["41,START,2026-03-04 06:10:00,2026-03-04 06:55:00,0,0,0,0,1,8,72",
-             "57,START,2026-03-04 06:12:30,2026-03-04 07:40:00,0,0,0,0,4,9,15",
-             "57,END,2026-03-04 06:12:30,2026-03-04 07:40:00,0,0,0,0,4,9,15",
-             "63,START,2026-03-04 09:20:15,2026-03-04 07:01:45,0,0,0,0,2,5,33",
-             "63,END,2026-03-04 09:20:15,2026-03-04 07:01:45,0,0,0,0,2,5,33"]
-    rows = [("rides.csv", i + 1, s) for i, s in enumerate(lines)]
-    folder = write_tables(spark, tmp_path, {"ride_log": (rows, LOG_DDL)})
-    order = sorted((r["rank"], r.ride_id, r.is_start) for r in
-                   rides.ride_event_order(spark, folder).collect())
-    assert [(o[1], o[2]) for o in order] == [
-        (41, True), (57, True), (63, False), (57, False), (63, True)]
-    timeouts = {r.ride_id for r in rides.long_ride_timeouts(spark, folder).collect()}
-    assert timeouts == {41, 63}
-    starts = {r.ride_id for r in rides.ride_starts(spark, folder).collect()}
-    assert starts == {41, 57, 63}
+    # Ride 3 ends 120 minutes after its start, ride 5 a second earlier; ride 7 starts as ride 3 ends.
+    day = "2026-03-02"
+    lines = [f"3,END,{day} 10:00:00,{day} 12:00:00,0,0,0,0,1,1,1", f"7,START,{day} 12:00:00,{day} 12:00:00,0,0,0,0,2,2,2",
+             f"5,START,{day} 10:10:00,{day} 12:09:59,0,0,0,0,1,3,3", f"3,START,{day} 10:00:00,{day} 12:00:00,0,0,0,0,1,1,1",
+             f"5,END,{day} 10:10:00,{day} 12:09:59,0,0,0,0,1,3,3"]
+    folder = write_tables(spark, tmp_path, {"ride_log": ([("a.csv", i + 1, s) for i, s in enumerate(lines)], LOG_DDL)})
+    order = sorted((r["rank"], r.ride_id, r.is_start) for r in rides.ride_event_order(spark, folder).collect())
+    assert [o[1:] for o in order] == [(3, True), (5, True), (7, True), (3, False), (5, False)]
+    assert {r.ride_id for r in rides.long_ride_timeouts(spark, folder).collect()} == {3, 7}
+    assert {r.ride_id for r in rides.ride_starts(spark, folder).collect()} == {3, 5, 7}

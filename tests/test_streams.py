@@ -94,14 +94,12 @@ def test_ride_outcomes_across_restart(spark, tmp_path):
     from eventide.sources.rides import parse_ride_lines, valid_rides
     from eventide.streaming.rides import RideOutcomeSink, rides_with_ends
 
-    # Made-up rides: 41 has no END, 57 has two ENDs in time, 63 ends before it starts.
-    lines = ["41,START,2026-03-04 06:10:00,2026-03-04 06:55:00,0,0,0,0,1,8,72",
-             "57,START,2026-03-04 06:12:30,2026-03-04 07:40:00,0,0,0,0,4,9,15",
-             "57,END,2026-03-04 06:12:30,2026-03-04 07:40:00,0,0,0,0,4,9,15",
-             "57,END,2026-03-04 06:12:30,2026-03-04 07:20:00,0,0,0,0,4,9,15",
-             "63,START,2026-03-04 09:20:15,2026-03-04 07:01:45,0,0,0,0,2,5,33",
-             "63,END,2026-03-04 09:20:15,2026-03-04 07:01:45,0,0,0,0,2,5,33"]
-    rows = [("rides.csv", i + 1, s) for i, s in enumerate(lines)]
+    # Made-up rides: two STARTs of ride 12 share an END, ride 13 ends a second before the limit, ride 14 at the limit.
+    lines = [f"{ride},{kind},2026-03-02 {start},2026-03-02 {end},0,0,0,0,1,1,1" for ride, kind, start, end in [
+        (14, "START", "08:00:00", "10:00:00"), (12, "START", "08:30:00", "09:30:00"), (13, "START", "08:40:00", "10:39:59"),
+        (12, "START", "08:45:00", "09:30:00"), (12, "END", "08:45:00", "09:30:00"), (14, "END", "08:00:00", "10:00:00"),
+        (13, "END", "08:40:00", "10:39:59")]]
+    rows = [("log.csv", i + 1, s) for i, s in enumerate(lines)]
     source, sink = str(tmp_path / "source"), RideOutcomeSink(str(tmp_path / "out"))
     schema = spark.createDataFrame([], LOG_DDL).schema
 
@@ -118,7 +116,7 @@ def test_ride_outcomes_across_restart(spark, tmp_path):
                                 ("end.csv", 2, f"-2,END,{far},{far},0,0,0,0,0,0,0")], LOG_DDL)
     run()
     assert sorted((r.ride_id, r.outcome, r.minutes) for r in sink.outcomes(spark).collect()) == [
-        (41, "timeout", None), (57, "completed", 67), (63, "timeout", None)]
+        (12, "completed", 45), (12, "completed", 60), (13, "completed", 119), (14, "timeout", None)]
 
 
 def test_ride_events_count_however_late_they_come(spark, tmp_path):
@@ -156,3 +154,28 @@ def test_live_sensor_job_gives_the_batch_windows(spark, data_root, tmp_path):
     job.flush(spark)
     assert sorted(map(repr, job.read(spark).collect())) == sorted(
         map(repr, sensors.sensor_min_max_5s_batch(spark, folder).collect()))
+
+
+def test_alarms_are_raised_when_time_is_up(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from eventide.streaming.sequences import AlarmSink, alarm_stream
+
+    ddl = "seq long, id long, kind string, arrival_ts timestamp"
+    at = lambda s: datetime(2026, 3, 2, 8, tzinfo=timezone.utc) + timedelta(seconds=s)
+    rows = [(1, 7, "A", at(0)), (2, 7, "A", at(2)), (3, 8, "C", at(3)), (4, 7, "C", at(5)), (5, 7, "a", at(6)),
+            (6, 7, "A", at(7)), (7, 7, "A", at(7)), (8, 7, "C", at(7)), (9, 8, "A", at(8)), (10, 8, "C", at(13))]
+    source, sink = str(tmp_path / "source"), AlarmSink(str(tmp_path / "out"))
+
+    def run():
+        stream = file_stream(spark, source, spark.createDataFrame([], ddl).schema, files_per_batch=1, pattern=f"{source}/part-*")
+        drain(alarm_stream(stream), sink, str(tmp_path / "checkpoint"))
+
+    for part, (a, b) in enumerate([(0, 3), (3, 7), (7, 10)]):
+        _deliver(spark, source, part, rows[a:b], ddl)
+        run()
+    _deliver(spark, source, 9, [(None, None, None, at(60))], ddl)  # time goes on without a signal
+    run()
+    matched = {(r.start_seq, r.end_seq) for r in sink.matches.read(spark).collect()}
+    alarms = {(r.start_seq, r.id, r.end_seq, r.decided_at.replace(tzinfo=timezone.utc)) for r in sink.alarms.read(spark).collect()}
+    assert matched == {(2, 4), (6, 8), (7, 8)} and alarms == {(1, 7, None, at(5)), (9, 8, None, at(13))}

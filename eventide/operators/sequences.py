@@ -9,6 +9,7 @@ on it:
 * ``next_follows``: a start whose very next row is an end.
 * ``not_next``: a start whose very next row exists and is not an end.
 * ``timed_out``: starts that found no end within the bound.
+* ``stages_reached``: how far a start gets through a list of further stages.
 
 Inside a block the lookup is a window: ``last(..., ignorenulls)`` over the
 following rows in descending order, which is linear where a forward-looking
@@ -97,3 +98,25 @@ def next_follows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ki
     fields = list(dict.fromkeys([*payload, kind_col]))
     found = next_match(df, keys, order, fields, when=None, into="m", block_key=block_key)
     return found.where(_exact(kind_col, start))
+
+
+def stages_reached(df: DataFrame, keys: Sequence[str], order: Sequence[Column], stages: Sequence[Column],
+                   time_col: str, within_us: int) -> DataFrame:
+    """Rows that satisfy the first of ``stages``, with ``reached``: how many further stages followed in turn.
+
+    Each stage is met by a later row of the key than the one before it, less than ``within_us``
+    after the start; rows in between are skipped. Taking the first row for each stage
+    never loses a longer sequence, so the stages are looked up from the last to the second:
+    a row that meets one stage already knows the first row for the next.
+    """
+    times, found = [], df
+    for number in range(len(stages) - 1, 0, -1):
+        found = next_match(found, keys, order, [time_col, *times[-1:]], when=F.coalesce(stages[number], F.lit(False)), into=f"_s{number}")
+        found = found.drop(*times)
+        times = [f"_s{number}"]
+    starts = found.where(stages[0])
+    limit, reached, at = F.unix_micros(time_col) + within_us, F.lit(0), ""
+    for number in range(1, len(stages)):
+        at = f"{at}.{f'_s{number}'}".lstrip(".")
+        reached = reached + F.coalesce(F.unix_micros(F.col(f"{at}.{time_col}")) < limit, F.lit(False)).cast("int")
+    return starts.withColumn("reached", reached).drop(*times)

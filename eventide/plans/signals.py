@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.sequences import followed_by as followed_by_op
 from eventide.operators.sequences import next_follows as next_follows_op
+from eventide.operators.sequences import stages_reached
 from eventide.sources.csv_lines import register, scan_csv_lines
 from eventide.tables import read_table
 
@@ -197,3 +198,24 @@ SELECT seq AS start_seq, id, CASE WHEN ok THEN 'matched' ELSE 'alarm' END AS out
        CASE WHEN ok THEN n.at ELSE arrival_ts + INTERVAL 5 SECONDS END AS decided_at
 FROM (SELECT *, coalesce(n.at < arrival_ts + INTERVAL 5 SECONDS, false) AS ok FROM f WHERE kind = 'A')
 """
+
+
+def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many A signals went on to B, then C, then D within 5 seconds."""
+    signals = read_table(spark, data_dir, "signals").select("id", "seq", "kind", "ts")
+    starts = stages_reached(signals, ["id"], [F.col("ts"), F.col("seq")], [F.col("kind") == k for k in "ABCD"], "ts", 5_000_000)
+    return starts.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("starts"), *[F.count_if(F.col("reached") >= n).alias(f"reached_{k}") for n, k in enumerate("bcd", 1)])
+
+
+SIGNAL_FUNNEL_SQL = """
+WITH d AS (SELECT id, seq, kind, ts, first_value(CASE WHEN kind = 'D' THEN ts END IGNORE NULLS) OVER w AS d FROM signals
+           WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+     c AS (SELECT *, first_value(CASE WHEN kind = 'C' THEN struct_pack(ts := ts, d := d) END IGNORE NULLS) OVER w AS c FROM d
+           WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+     b AS (SELECT *, first_value(CASE WHEN kind = 'B' THEN struct_pack(ts := ts, c := c) END IGNORE NULLS) OVER w AS b FROM c
+           WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT CAST(ts AS DATE) AS day, count(*) AS starts, count(*) FILTER (b.b.ts < ts + INTERVAL 5 SECONDS) AS reached_b,
+       count(*) FILTER (b.b.c.ts < ts + INTERVAL 5 SECONDS) AS reached_c, count(*) FILTER (b.b.c.d < ts + INTERVAL 5 SECONDS) AS reached_d
+FROM b WHERE kind = 'A' GROUP BY 1
+"""

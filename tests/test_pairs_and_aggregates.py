@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import random
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import aggregate_by
 from eventide.operators.pairs import first_later_match
+from eventide.operators.sequences import stages_reached
 from eventide.plans import sensors
 from tests.conftest import duck, write_tables
 
@@ -75,3 +79,21 @@ def test_trends_match_sql(spark, data_root, table_set):
     assert got.keys() == want.keys()
     near = lambda a, b: a == b if a is None or b is None else math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
     assert all(near(a, b) for k in want for a, b in zip(got[k], want[k]))
+
+
+def test_how_far_a_start_gets(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.randrange(3), rng.choice(["A", "A", "B", "C", "D", "b", None]), datetime.fromtimestamp(rng.randrange(40), timezone.utc))
+            for i in range(160)]
+    df = spark.createDataFrame(rows, "seq long, id long, kind string, ts timestamp")
+    got = {r.seq: r.reached for r in stages_reached(df, ["id"], [F.col("ts"), F.col("seq")], [F.col("kind") == k for k in "ABCD"],
+                                                    "ts", 5_000_000).collect()}
+    want = {}
+    for seq, key, kind, ts in rows:
+        if kind == "A":
+            rest, left = sorted((t, s, k) for s, i, k, t in rows if i == key and (t, s) > (ts, seq) and (t - ts).seconds < 5 and k), list("BCD")
+            for _, _, k in rest:
+                if left and k == left[0]:
+                    left.pop(0)
+            want[seq] = 3 - len(left)
+    assert got == want and set(want.values()) == {0, 1, 2, 3}

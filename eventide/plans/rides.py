@@ -10,7 +10,7 @@ of time has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import floor_instant, utc_date, whole_minutes_between
@@ -19,10 +19,12 @@ from eventide.operators.scans import running_aggregate
 from eventide.operators.sequences import next_match
 from eventide.sources.rides import (RIDE_COLUMNS, event_time, parse_ride_lines, render_ride,
                                     ride_rejects, valid_rides)
+from eventide.session import run_folder
 from eventide.tables import read_table
 
 LONG_RIDE_US = 120 * 60 * 1_000_000
 HOUR_US = 3_600_000_000
+BREAK_SECONDS = 4 * 3600
 
 
 def parsed_ride_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,6 @@ def ingest_ride_log_stream(spark: SparkSession, data_dir: str):
 
     Returns the sink, whose ``rides`` and ``rejects`` folders hold the result.
     """
-    from eventide.session import run_folder
     from eventide.streaming.ingest import RideIngestSink
     from eventide.streaming.runner import drain
     from eventide.tables import read_table_stream
@@ -142,6 +143,51 @@ def taxi_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("taxi_id", F.timestamp_seconds(opens).alias("hour_start"), "busy_seconds", "rides"))
 
 
+def area_taxi_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city area and UTC hour: pickups, drop-offs, and how many more taxis have come than left so far.
+
+    A ride's pickup is its earliest START, its drop-off its earliest END. An
+    area is a hundredth of a degree wide and high. Places that are unknown (0)
+    or impossible are left out.
+    """
+    def earliest(is_start: bool, kind: str) -> Column:
+        row = F.struct(f"{kind}_time", "file_name", "line_no", F.col(f"{kind}_lon").alias("lon"), F.col(f"{kind}_lat").alias("lat"))
+        return F.min(F.when(F.col("is_start") == is_start, row))
+
+    rides = ride_log_ingest(spark, data_dir).groupBy("ride_id").agg(
+        earliest(True, "start").alias("pickup"), earliest(False, "end").alias("dropoff"))
+    stop = lambda c, t, sign: F.struct(F.col(f"{c}.{t}").alias("at"), F.col(f"{c}.lon").alias("lon"),
+                                       F.col(f"{c}.lat").alias("lat"), F.lit(sign).alias("sign"))
+    stops = rides.select(F.inline(F.array(stop("pickup", "start_time", -1), stop("dropoff", "end_time", 1)))).where(
+        "lon <> 0 AND lat <> 0 AND abs(lon) <= 180 AND abs(lat) <= 90")
+    hours = stops.groupBy(F.floor(F.col("lon") * 100).alias("x"), F.floor(F.col("lat") * 100).alias("y"),
+                          floor_instant(F.col("at"), HOUR_US).alias("hour_start")).agg(
+        F.count_if(F.col("sign") < 0).alias("pickups"), F.count_if(F.col("sign") > 0).alias("dropoffs"))
+    so_far = Window.partitionBy("x", "y").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hours.withColumn("surplus", F.sum(F.col("dropoffs") - F.col("pickups")).over(so_far))
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's shifts, parted by ``BREAK_SECONDS`` or more without a ride under way.
+
+    Shows the rides and taxis of a shift and the seconds spent driving, with
+    overlapping rides counted once. Only complete rides count.
+    """
+    folder = run_folder(spark, "driver-shifts")
+    (ride_ledger(spark, data_dir).where("status = 'complete'")
+     .select("driver_id", "taxi_id", "ride_id", F.unix_seconds("started_at").alias("s"), F.unix_seconds("ended_at").alias("e"))
+     .write.parquet(folder))
+    order = [F.col("s"), F.col("ride_id")]
+    rides = running_aggregate(spark.read.parquet(folder), ["driver_id"], order, {"until": ("max", F.col("e"))}, inclusive=False)
+    opens = F.coalesce(F.col("s") - F.col("until") >= BREAK_SECONDS, F.lit(True))
+    rides = running_aggregate(rides.withColumn("opens", opens.cast("long")), ["driver_id"], order, {"shift": ("sum", F.col("opens"))})
+    alone = F.greatest(F.lit(0), F.col("e") - F.greatest("s", "until"))
+    return (rides.groupBy("driver_id", "shift")
+            .agg(F.timestamp_seconds(F.min("s")).alias("shift_start"), F.timestamp_seconds(F.max("e")).alias("shift_end"),
+                 F.count("*").alias("rides"), F.countDistinct("taxi_id").alias("taxis"), F.sum(alone).alias("driving_seconds"))
+            .drop("shift"))
+
+
 def ride_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each valid event in ride order: event time, START before END.
 
@@ -306,3 +352,42 @@ FROM (SELECT taxi_id, ride_id, unnest(range(epoch_ms(started_at) // 1000, epoch_
       FROM ({RIDE_LEDGER_SQL}) WHERE status = 'complete')
 GROUP BY taxi_id, sec // 3600
 """
+
+AREA_TAXI_SURPLUS_SQL = f"""
+WITH stops AS (
+  SELECT is_start, CASE WHEN is_start THEN start_time ELSE end_time END AS stop_at,
+         CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon, CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat
+  FROM ({RIDE_LOG_INGEST_SQL})
+  QUALIFY row_number() OVER (PARTITION BY ride_id, is_start
+                             ORDER BY CASE WHEN is_start THEN start_time ELSE end_time END, file_name, line_no) = 1),
+hours AS (
+  SELECT CAST(floor(lon * 100) AS BIGINT) AS x, CAST(floor(lat * 100) AS BIGINT) AS y, date_trunc('hour', stop_at) AS hour_start,
+         count(*) FILTER (is_start) AS pickups, count(*) FILTER (NOT is_start) AS dropoffs
+  FROM stops WHERE lon <> 0 AND lat <> 0 AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 GROUP BY ALL)
+SELECT h.*, (SELECT CAST(sum(e.dropoffs) - sum(e.pickups) AS BIGINT) FROM hours e
+             WHERE e.x = h.x AND e.y = h.y AND e.hour_start <= h.hour_start) AS surplus
+FROM hours h
+"""
+
+# Counts each second in which a driver has a ride, as for taxis above.
+DRIVER_SHIFTS_SQL = f"""
+WITH rides AS (SELECT * FROM ({RIDE_LEDGER_SQL}) WHERE status = 'complete'),
+starts AS (
+  SELECT DISTINCT driver_id, started_at AS shift_start FROM rides r
+  WHERE NOT EXISTS (SELECT 1 FROM rides b WHERE b.driver_id = r.driver_id AND b.started_at < r.started_at
+                    AND b.ended_at > r.started_at - INTERVAL 4 HOUR)),
+placed AS (SELECT r.*, s.shift_start FROM rides r ASOF JOIN starts s
+           ON r.driver_id = s.driver_id AND r.started_at >= s.shift_start),
+driven AS (SELECT driver_id, shift_start, count(DISTINCT sec) AS driving_seconds
+           FROM (SELECT driver_id, shift_start, unnest(range(epoch_ms(started_at) // 1000, epoch_ms(ended_at) // 1000)) AS sec
+                 FROM placed) GROUP BY ALL)
+SELECT p.driver_id, p.shift_start, max(ended_at) AS shift_end, count(*) AS rides, count(DISTINCT taxi_id) AS taxis,
+       coalesce(any_value(driving_seconds), 0) AS driving_seconds
+FROM placed p LEFT JOIN driven d ON d.driver_id = p.driver_id AND d.shift_start = p.shift_start
+GROUP BY p.driver_id, p.shift_start
+"""
+
+RIDE_EVENT_TABLE_SQL = f"""
+SELECT DISTINCT CAST(CASE WHEN is_start THEN start_time ELSE end_time END AS DATE) AS event_day, {', '.join(RIDE_COLUMNS[2:])}
+FROM ({RIDE_LOG_INGEST_SQL})
+"""

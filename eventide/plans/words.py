@@ -10,17 +10,19 @@ very frequent word costs no more than a rare one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import normalised_tokens as normalised_split
 from eventide.functions.text import whitespace_tokens as whitespace_split
 from eventide.operators.scans import running_aggregate
 from eventide.operators.windows import count_windows, sliding_count_windows, time_window_aggregate
+from eventide.session import run_folder
 from eventide.tables import read_table
 
 COUNT_WINDOW = 12
 SLIDE = 4
+INDEX_PARTS = 32
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +46,42 @@ def word_totals(words: DataFrame, word_col: str = "token") -> DataFrame:
     return words.groupBy(F.col(word_col).alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def write_text_index(lines: DataFrame, folder: str) -> None:
+    """Write, for every word, the sources and lines that hold it and how often.
+
+    Lines are numbered per source by arrival. The index is split by a hash of
+    the word and sorted by word, so that ``look_up`` reads little of it.
+    """
+    numbered = running_aggregate(lines, ["source"], [F.col("arrival_ts"), F.col("line_id")], {"line_no": ("count", F.lit(1))})
+    hits = (explode_tokens(numbered, normalised_split(F.col("line")), ("source", "line_no")).where("token <> ''")
+            .groupBy(F.col("token").alias("word"), "source", "line_no").agg(F.count("*").alias("hits")))
+    (hits.withColumn("part", _index_part(F.col("word"))).hint("rebalance", "part").sortWithinPartitions("part", "word")
+     .write.partitionBy("part").parquet(folder))
+
+
+def _index_part(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
+
+
+def look_up(spark: SparkSession, folder: str, word: str) -> DataFrame:
+    """The index rows of one word in any case; only its part of the index is read."""
+    word = F.lit(word.lower())
+    return spark.read.parquet(folder).where((F.col("part") == _index_part(word)) & (F.col("word") == word)).drop("part")
+
+
+def text_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index over all text lines: word, source, line number and hits."""
+    folder = run_folder(spark, "text-index")
+    write_text_index(text_lines(spark, data_dir), folder)
+    return spark.read.parquet(folder).drop("part")
+
+
 def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final count per whitespace token, from lines read as a stream.
 
     The stream's totals are emitted per batch in update mode into a keyed
     table; the table after the last batch holds the final counts.
     """
-    from eventide.session import run_folder
     from eventide.streaming.runner import drain
     from eventide.streaming.sinks import KeyedUpsertSink
     from eventide.streaming.words import whitespace_word_totals
@@ -116,7 +147,6 @@ def write_text(df: DataFrame, folder: str) -> None:
 
 def word_count_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the count windows as text lines to a fresh folder and read it back."""
-    from eventide.session import run_folder
 
     folder = run_folder(spark, "word-count-text")
     write_text(count_window_lines(window_word_count(spark, data_dir)), folder)
@@ -196,3 +226,11 @@ GROUP BY ALL
 WORD_COUNT_TEXT_EXPORT_SQL = f"""
 SELECT '(' || word || ',' || count || ')' AS line FROM ({WINDOW_WORD_COUNT_SQL})
 """
+
+TEXT_INDEX_SQL = f"""
+SELECT t.token AS word, l.source, l.line_no, count(*) AS hits
+FROM ({NORMALISED_TOKENS_SQL}) t
+JOIN (SELECT line_id, source, row_number() OVER (PARTITION BY source ORDER BY arrival_ts, line_id) AS line_no FROM text_lines) l
+  ON l.line_id = t.line_id
+WHERE t.token <> '' GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ is selected later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A 32-bit integer with optional sign; blanks (spaces, tabs) around it allowed.
@@ -50,13 +50,24 @@ def register(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (file_name, line_no, line); ``line_no`` is 1-based.
+def number_lines(rows: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of text rows as read, with 1-based line numbers.
 
-    Line numbers come from one task per file, so files are read unsplit.
+    ``rows`` has ``file_name``, ``split_start`` (where the piece of the file
+    that holds the row begins) and ``line``, fresh from the reader: a piece's
+    rows are then in order within one task. Counts per piece give the number
+    of lines before it, so a file of any size is read by many tasks.
     """
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
-            .select("file_name", F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n"))
-                    .alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    placed = rows.withColumn("_at", F.monotonically_increasing_id())
+    pieces = placed.groupBy("file_name", "split_start").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1
+    return (placed.join(pieces.withColumn("_shift", shift), ["file_name", "split_start"])
+            .select("file_name", (F.col("_at") + F.col("_shift")).alias("line_no"), "line"))
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as (file_name, line_no, line); ``line_no`` is 1-based."""
+    return number_lines(spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line")))

@@ -1,8 +1,7 @@
 """Streaming ingestion: ride log files and tagged JSON messages.
 
-Ride log files are read whole (one row per file), so every line keeps its
-1-based number; Spark's file listing skips names starting with ``.`` or
-``_``. Each micro-batch is parsed with the batch parser and written to a
+Ride log files are read in pieces, and every line gets its 1-based number in
+its file; Spark's file listing skips names starting with ``.`` or ``_``. Each micro-batch is parsed with the batch parser and written to a
 rides table and a rejects table under the batch's id, so a replayed batch
 overwrites its own output and every line lands exactly once.
 
@@ -18,30 +17,33 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.sources.csv_lines import number_lines
 from eventide.sources.messages import decode_messages, first_as_text
 from eventide.sources.rides import parse_ride_lines, ride_rejects, valid_rides
-from eventide.streaming.sinks import BatchFolderSink, KeyedUpsertSink
+from eventide.streaming.sinks import BatchFolderSink, KeyedUpsertSink, Sink
 
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 
 
 def ride_file_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream (file_name, line_no, line) from the text files under ``root``.
+    """Stream the lines of the text files under ``root``, for a ``numbered`` sink.
 
-    ``file_name`` is the path relative to ``root``.
+    ``file_name`` is the path relative to ``root``. Large files are read in
+    pieces; ``split_start`` says where a line's piece begins.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(root)
     prefix = re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", root.rstrip("/")) + "/"
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     name = F.substring(path, F.instr(path, prefix) + len(prefix), F.length(path))
-    return (files.select(name.alias("file_name"), F.col("value").alias("text"))
-            .select("file_name", F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n"))
-                    .alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    return reader.load(root).select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+                                    F.col("value").alias("line"))
+
+
+def numbered(sink: Sink) -> Sink:
+    """``sink`` for batches of ``ride_file_lines``: it gets them with line numbers."""
+    return lambda batch, batch_id: sink(number_lines(batch), batch_id)
 
 
 class RideIngestSink:

@@ -30,11 +30,16 @@ def read_if_written(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(folder) if files.exists(place) else None
 
 
-def written_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Ids of the batches written as ``<folder>/batch=<id>``, in order."""
+def subfolder_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of ``column`` that have a folder ``<folder>/<column>=<value>``, in order."""
     files, place = _storage(spark, folder)
     names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
-    return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+
+def written_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches written as ``<folder>/batch=<id>``, in order."""
+    return sorted(map(int, subfolder_values(spark, folder, "batch")))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,14 +23,27 @@ def test_keyed_upsert_latest_batch_wins(spark, tmp_path):
     assert sorted(map(tuple, before.collect())) == [("a", 1), ("b", 1)]
 
 
-def test_upsert_snapshots_take_over_earlier_batches(spark, tmp_path):
-    sink = KeyedUpsertSink(str(tmp_path / "table"), ["word"], snapshot_every=2)
-    for i in (0, 1, 2, 3, 4, 4, 5):
-        sink(spark.createDataFrame([(f"w{i % 4}", i)], "word string, count long"), i)
-    assert spark.read.parquet(str(tmp_path / "table" / "batch=4")).count() == 4
-    assert sorted(map(tuple, sink.read(spark).collect())) == [("w0", 4), ("w1", 5), ("w2", 2), ("w3", 3)]
-    assert sorted(map(tuple, sink.read(spark, before_batch=4).collect())) == [
-        ("w0", 0), ("w1", 1), ("w2", 2), ("w3", 3)]
+def test_a_batch_rewrites_only_some_parts_that_it_touches(spark, tmp_path):
+    sink, want = KeyedUpsertSink(str(tmp_path / "table"), ["id"], merge_every=2, split_by="day"), {}
+    for i, days in enumerate([(0, 1, 2, 3), (0, 1, 2), (0, 1), (0, 1), (1,), (1,)]):
+        rows = [(10 * day + k, day, i) for day in days for k in range(i, i + 3)]
+        want |= {r[0]: r for r in rows}
+        for _ in range(2):  # each batch comes twice
+            sink(spark.createDataFrame(rows, "id long, day int, n long"), i)
+        merged = {f.name for f in (tmp_path / "table" / f"batch={i}" / "merged").glob("_part=*")}
+        assert len(merged) <= (len(days) + 1) // 2 and merged <= {f"_part={day}" for day in days}
+        assert {r.id: tuple(r) for r in sink.read(spark).collect()} == want
+        if i == 2:
+            then = dict(want)
+    assert {r.id: tuple(r) for r in sink.read(spark, before_batch=3).collect()} == then
+    assert {r.day for r in sink.read(spark, parts=["2", "3"]).collect()} == {2, 3}
+
+
+def test_a_table_without_rows_can_be_read(spark, tmp_path):
+    sink = KeyedUpsertSink(str(tmp_path / "table"), ["word"])
+    assert sink.read(spark) is None
+    sink(spark.createDataFrame([], "word string, count long"), 0)
+    assert sink.read(spark).columns == ["word", "count"] and sink.read(spark).count() == 0
 
 
 def test_late_messages_never_undo_newer_ones(spark, tmp_path):

@@ -1,9 +1,12 @@
 """I-Match fingerprints, in DataFrame operations only.
 
-A text's distinct terms within a band of inverse document frequency are
-sorted and hashed, once for each of several random subsets of the lexicon.
-A changed term only changes the hash of the subset that holds it. A subset
-should keep about one term of a text, so longer texts use sparser subsets.
+A text's distinct terms that are not too common are sorted and hashed: all of
+them together, and those in each of several random subsets of the lexicon. A
+changed term only changes the hashes of the subsets that hold it. The subsets
+are the same for every text. They come in sizes, from a 32nd of the lexicon
+down, because the small ones tell long texts apart and the large ones short
+texts; two texts are compared by one size, the smallest that says enough about
+them.
 """
 
 from __future__ import annotations
@@ -14,10 +17,13 @@ from pyspark.sql import functions as F
 from eventide.operators.blocks import BLOCK, add_blocks
 from eventide.tables import read_table
 
+#: Random subsets of each size; a subset of size b holds one in 2 ** b terms of the lexicon.
 SUBSETS = 24
+SIZES = (5, 7, 9, 11, 13)
+#: Subsets with terms of either text that make a size say enough.
+ENOUGH = 16
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 COMMON_SHARE = 0.05
-CHARS_PER_TERM = 10
 
 
 def _terms(text: Column) -> Column:
@@ -35,42 +41,51 @@ def common_terms(docs: DataFrame, text_col: str = "text", share: float = COMMON_
 
 
 def fingerprint(text: Column, common: list[str]) -> Column:
-    """A text's subset hashes joined by ``-``, ``0`` for a subset without terms.
+    """A text's hashes joined by ``-``: of all its terms, then by subset, ``0`` for one without terms.
 
-    Equal texts have equal fingerprints; NULL counts as empty.
+    Equal texts have equal fingerprints; NULL counts as empty. A text that has
+    only common terms is hashed whole.
     """
     text = F.coalesce(text, F.lit(""))
     rare = F.array_except(_terms(text), F.array(*[F.lit(t) for t in ["", *common]]))
-    level = F.least(F.lit(40), F.round(F.log2(F.lit(2) + F.length(text) / CHARS_PER_TERM)))
-    slices = F.pow(F.lit(2.0), level).cast("long")
 
-    # Terms fall into `slices` random subsets of the lexicon; the first ones count.
-    def chosen(x: Column) -> Column:
-        hashes = F.transform(x["rare"], lambda t: F.xxhash64(t))
-        kept = F.array_sort(F.filter(hashes, lambda h: h.bitwiseAND(x["slices"] - 1) < SUBSETS))
-        return F.struct(kept.alias("kept"), x["slices"].alias("slices"))
+    def digest(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: F.xxhash64(a, h),
+                           lambda a: F.lower(F.hex(a.bitwiseAND(0xFFFFFFFF))))
 
-    def hashed(x: Column) -> Column:
-        def subset(i: Column) -> Column:
-            return F.aggregate(F.filter(x["kept"], lambda h: h.bitwiseAND(x["slices"] - 1) == i),
-                               F.lit(0).cast("long"), lambda a, h: F.xxhash64(a, h), lambda a: F.hex(a))
-        last = F.least(F.lit(SUBSETS), x["slices"]).cast("int") - 1
-        return F.concat_ws("-", F.transform(F.sequence(F.lit(0), last), subset))
+    def subsets(hashes: Column, bits: int) -> Column:
+        # Other bits of the hash for each size, so that the sizes are independent.
+        place = lambda h: F.shiftrightunsigned(h, 4 * bits - 20).bitwiseAND(2 ** bits - 1)
+        kept = F.array(F.filter(hashes, lambda h: place(h) < SUBSETS))
+        return F.flatten(F.transform(kept, lambda k: F.transform(
+            F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: digest(F.filter(k, lambda h: place(h) == i)))))
 
-    # Arrays of one element hold each step's result, so that it is computed once.
-    first = F.transform(F.array(F.struct(rare.alias("rare"), slices.alias("slices"))), chosen)
-    return F.transform(first, hashed)[0]
+    # Arrays of one element hold a step's result, so that it is computed once.
+    sorted_terms = F.array(F.array_sort(F.transform(rare, lambda t: F.xxhash64(t))))
+    parts = F.transform(sorted_terms, lambda h: F.struct(F.size(h).alias("n"), F.concat_ws(
+        "-", digest(h), *[subsets(h, bits) for bits in SIZES]).alias("fp")))[0]
+    alone = F.concat_ws("-", F.lower(F.hex(F.xxhash64(text))), F.array_repeat(F.lit("0"), SUBSETS * len(SIZES)))
+    return F.when(F.size(rare) == 0, alone).otherwise(parts["fp"])
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among subsets that hold a term of either text, 0 to 1.
 
-    Equal fingerprints give 1; texts without terms are alike only if equal.
+    The subsets are those of the smallest size with ``ENOUGH`` such subsets,
+    else the largest. Equal fingerprints give 1.
     """
     pairs = F.arrays_zip(F.split(a, "-").alias("a"), F.split(b, "-").alias("b"))
-    used = F.filter(pairs, lambda p: ~(p["a"].eqNullSafe("0") & p["b"].eqNullSafe("0")))
-    same = F.filter(used, lambda p: p["a"].eqNullSafe(p["b"]))
-    return F.when(a == b, 1.0).when(F.size(used) == 0, 0.0).otherwise(F.size(same) / F.size(used))
+
+    def compared(pairs: Column, at: int) -> Column:
+        used = F.filter(F.slice(pairs, 2 + at * SUBSETS, SUBSETS), lambda p: ~((p["a"] == "0") & (p["b"] == "0")))
+        return F.transform(F.array(used), lambda u: F.struct(
+            F.size(u).alias("used"), F.size(F.filter(u, lambda p: p["a"] == p["b"])).alias("same")))[0]
+
+    sizes = F.flatten(F.transform(F.array(pairs), lambda p: F.array(*[compared(p, at) for at in range(len(SIZES))])))
+    best = F.transform(F.array(sizes), lambda s: F.coalesce(
+        F.get(F.reverse(F.filter(s, lambda x: x["used"] >= ENOUGH)), F.lit(0)), s[0]))[0]
+    return F.when(a == b, 1.0).otherwise(F.transform(F.array(best), lambda x: F.when(
+        x["used"] == 0, 0.0).otherwise(x["same"] / x["used"]))[0])
 
 
 def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:

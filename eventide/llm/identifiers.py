@@ -30,8 +30,9 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: Tokens with a digit: what may be an identifier.
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Tokens with a digit or an @: what may be an identifier. All fixed formats are among them.
+TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+STEP = 200
 CONTEXT_CHARS = 40
 ROUNDS = 3
 LEAST_SUPPORT = 3
@@ -39,15 +40,35 @@ LEAST_SCORE = 0.6
 
 
 def places(text: Column, pattern: str) -> Column:
-    """All matches, leftmost and non-overlapping: text, start, end (code points), text before."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    """All matches, leftmost and non-overlapping: text, start, end (code points), text before.
+
+    Positions are summed up in steps of ``STEP`` matches, so the work grows
+    with the text and not with its square.
+    """
+    once = lambda value, use: F.transform(F.array(value), use)[0]  # computes value once
+
+    def starts(lengths: Column) -> Column:
+        """Where each match starts, from the lengths of each gap and match."""
+        steps = F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / STEP).cast("int"))
+        step = lambda i: F.slice(lengths, i * STEP + 1, F.lit(STEP))
+        nothing = F.array().cast("array<int>")
+        begin = lambda at: F.struct(at.alias("at"), nothing.alias("starts"))
+
+        def add(done: Column, start: Column, length: Column) -> Column:
+            return F.struct((done["at"] + length).alias("at"), F.concat(done["starts"], F.array(start)).alias("starts"))
+
+        totals = F.transform(steps, lambda i: F.aggregate(step(i), F.lit(0), lambda a, x: a + x["gap"] + x["match"]))
+        opens = F.aggregate(totals, begin(F.lit(0)), lambda done, n: add(done, done["at"], n), lambda done: done["starts"])
+        return F.flatten(F.transform(opens, lambda at, i: F.aggregate(
+            step(i), begin(at), lambda done, x: add(done, done["at"] + x["gap"], x["gap"] + x["match"]), lambda done: done["starts"])))
 
     def placed(x: Column) -> Column:
-        length = lambda part: F.aggregate(part, F.lit(0), lambda a, s: a + F.length(s))
-        return F.transform(x["found"], lambda m, i: F.struct(
-            m.alias("match"), (length(F.slice(x["gaps"], 1, i + 1)) + length(F.slice(x["found"], 1, i))).alias("start"),
-            F.right(F.element_at(x["gaps"], i + 1), F.lit(CONTEXT_CHARS)).alias("before")))
+        lengths = F.transform(x["found"], lambda m, i: F.struct(
+            F.length(F.get(x["gaps"], i)).alias("gap"), F.length(m).alias("match")))
+        return once(once(lengths, starts), lambda at: F.transform(x["found"], lambda m, i: F.struct(
+            m.alias("match"), F.get(at, i).alias("start"), F.right(F.get(x["gaps"], i), F.lit(CONTEXT_CHARS)).alias("before"))))
 
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     whole = F.transform(F.array(F.struct(found.alias("found"))), lambda x: F.when(F.size(x["found"]) > 0, F.struct(
         x["found"].alias("found"), F.split(text, pattern, -1).alias("gaps"))))
     return F.flatten(F.transform(F.filter(whole, lambda x: x.isNotNull()), placed))

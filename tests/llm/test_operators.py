@@ -12,6 +12,7 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import archives, fingerprints, identifiers, licences, mixing, nearest, packing, repeats, similar, toxicity
 
@@ -227,3 +228,31 @@ def test_a_large_group_of_near_copies_that_dont_all_link(spark):
         label = new
     got = {r.doc_id: r.component_id for r in similar.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert 50 < len({*label.tolist()}) and got == dict(enumerate(label.tolist()))
+
+
+def test_fingerprints_hardly_change_with_a_few_words_at_any_length(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(5, 13))) for _ in range(2400)]
+    rows = [(n, " ".join(words)[:n], " ".join(words)[:n] + " three words more") for n in [*range(600, 2001, 40), 9000, 20000]]
+    table = spark.createDataFrame(rows, "n long, a string, b string").select(
+        "n", *[fingerprints.fingerprint(F.col(c), ["the"]).alias(c) for c in "ab"])
+    got = {r.n: r.like for r in table.select("n", fingerprints.likeness(F.col("a"), F.col("b")).alias("like")).collect()}
+    assert min(got.values()) > 0.8
+    first, last = table.where("n = 600").collect()[0].a, spark.createDataFrame([(" ".join(words[1500:1700]),)], "a string")
+    other = last.select(fingerprints.likeness(fingerprints.fingerprint(F.col("a"), ["the"]), F.lit(first)).alias("x"))
+    assert other.first().x == 0
+
+
+def test_addresses_without_digits_lead_to_other_identifiers(spark):
+    # Invented addresses and names.
+    rows = [(i, f"please write to {n}@mail.example today") for i, n in enumerate("ann bob cat dan eve fay gus hal ida".split())]
+    found = identifiers.find_identifiers(spark.createDataFrame([*rows, (50, "or write to jane77doe now")], "doc_id long, text string"))
+    assert {r.doc_id: r.spans for r in found.collect()}[50] == "id:12:21"
+
+
+def test_places_in_a_text_of_many_matches(spark):
+    text = " ".join(f"\U0001f600{'x' * (i % 7)} n{i}" for i in range(16_000))
+    found = spark.createDataFrame([(text,), ("",), (None,)], "t string").select(
+        identifiers.places(F.coalesce("t", F.lit("")), identifiers.TOKEN).alias("p")).collect()
+    assert [(x.match, x.start) for x in found[0].p] == [(m[0], m.start()) for m in re.finditer(r"n\d+", text)]
+    assert found[1].p == found[2].p == []

@@ -382,7 +382,7 @@ def sensor_sudden_rises(spark: SparkSession, data_dir: str, degrees: float = 5.0
     """Readings that the same sensor tops by ``degrees`` within a minute, each with the first reading to do so."""
     rows = _finite(read_table(spark, data_dir, "readings")).select("seq", "sensor_id", "ts_ms", "temperature")
     found = first_later_match(rows, ["sensor_id"], "ts_ms", "seq", within_ms,
-                              lambda first, then: then["temperature"] - first["temperature"] >= degrees)
+                              lambda first, then: then["temperature"] - first["temperature"] >= degrees, rising="temperature")
     return found.select(F.col("first.seq").alias("start_seq"), "first.sensor_id", F.col("then.seq").alias("end_seq"),
                         (F.col("then.temperature") - F.col("first.temperature")).alias("rise"))
 

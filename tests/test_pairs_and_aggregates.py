@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -29,6 +30,33 @@ def test_rows_that_fail_the_condition_are_skipped(spark):
         (1, 0, 3), (2, 10, 3), (3, 20, 4), (4, 20, 6), (9, 99, 6), (10, -1, 3), (10, 98, 9)]
 
 
+@pytest.mark.parametrize("rising", [None, "v"])
+def test_any_condition_finds_the_first_row_that_fits(spark, rising):
+    rng = random.Random(4)
+    rows = [(i, f"k{rng.randrange(3)}", rng.randrange(-900, 900), rng.choice([None, "x", "y"]), float(rng.randrange(40))) for i in range(1500)]
+    df = spark.createDataFrame(rows + rows[:40], "seq long, k string, t long, kind string, v double")  # some rows come twice
+    other = (lambda a, b: b["v"] > a["v"] + 15) if rising else (lambda a, b: (a["kind"] != b["kind"]) & (b["v"] % 7 == a["v"] % 7))
+    got = [(r["first"].seq, r["then"].seq) for r in first_later_match(df, ["k"], "t", "seq", 60, other, rising).collect()]
+    want = {}
+    for seq, key, t, kind, v in rows:
+        later = sorted((u, s, n, w) for s, k, u, n, w in rows if k == key and (u, s) > (t, seq) and u < t + 60)
+        fits = [s for _, s, n, w in later if (w > v + 15 if rising else None not in (n, kind) and n != kind and w % 7 == v % 7)]
+        if fits:
+            want[seq] = fits[0]
+    assert sorted(got) == sorted(want.items()) and len(want) > 300
+
+
+def test_rises_of_a_busy_sensor_write_no_pairs(spark, tmp_path):
+    # 30,000 readings in one minute have hundreds of millions of pairs with a rise.
+    rows = spark.range(30_000).selectExpr("id as seq", "'busy' as sensor_id", "id * 2 as ts_ms", "double(id * 7919 % 100) as temperature",
+                                          "timestamp_millis(id) as arrival_ts")
+    rows.write.parquet(f"{tmp_path}/readings.parquet")
+    began = time.monotonic()
+    found = sensors.sensor_sudden_rises(spark, str(tmp_path))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("rise < 5").count() == 0 and found.count() > 28_000 and time.monotonic() - began < 60
+
+
 class Mean:
     """A caller's mean, which merges sums and counts."""
 

@@ -12,8 +12,10 @@ so that state is decided and dropped once the watermark passes it:
   younger than the arrival bound.
 
 A key is split by time into parts as long as the bound, and each row that may end a
-match also goes to the part before its own. So a match lies within one part, and a
-key with a large share of all rows is spread over many tasks.
+match also goes to the part before its own. So a match lies within one part. The parts of
+all keys are dealt out over ``SLOTS`` groups for every ``SPAN`` parts of time, and a group
+keeps the open rows of its parts in one state. A key with a large share of all rows is
+spread over many groups, and many keys with few rows each need few calls.
 
 End of input: a row far in the future moves the watermark past everything,
 so every pending key times out and is decided. The pandas functions work
@@ -26,13 +28,54 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.streaming.sinks import BatchFolderSink
 
 
+SLOTS = 32
+SPAN = 720
+STATE = "rows binary"  #: the open rows of a group as an Arrow stream
+
+
+def _dealt_out(rows: DataFrame, key: str) -> GroupedData:
+    """Rows of one ``key`` and ``part`` in one group, together with other keys and parts."""
+    return (rows.withColumn("slot", F.pmod(F.xxhash64(key, "part"), F.lit(SLOTS))).withColumn("span", F.floor(F.col("part") / SPAN))
+            .groupBy("slot", "span"))
+
+
+def _with_open_rows(state: GroupState, new: pd.DataFrame) -> pd.DataFrame:
+    """The group's open rows, then its new ones."""
+    if not state.exists:
+        return new
+    held = pa.ipc.open_stream(bytes(state.get[0])).read_pandas()
+    return pd.concat([held, new[held.columns]], ignore_index=True) if len(new) else held
+
+
+def _keep_open(state: GroupState, rows: pd.DataFrame, time: str, bound_us: int, now: int) -> None:
+    """Keep the rows less than the bound behind the watermark ``now``, and wake the group when the first of them is due.
+
+    A row that old can neither start nor end a match that is still undecided.
+    """
+    rows = rows[rows[time] + bound_us > now]
+    if len(rows):
+        table, out = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, table.schema) as stream:
+            stream.write_table(table)
+        state.update((out.getvalue().to_pybytes(),))
+        state.setTimeoutTimestamp(int(rows[time].min() + bound_us) // 1000 + 1)
+    elif state.exists:
+        state.remove()
+
+
+def _same_part(rows: pd.DataFrame, key: str, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    keys, parts = rows[key].to_numpy(), rows["part"].to_numpy()
+    return (keys[a] == keys[b]) & (parts[a] == parts[b])
+
+
 def _frames(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     """The group's new rows as one frame; no copy when they came in one batch."""
     parts = [p for p in rows if len(p)]
@@ -41,6 +84,17 @@ def _frames(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
+def _placed(rows: Iterator[pd.DataFrame], state: GroupState, time: str) -> pd.DataFrame:
+    """The group's open and new events, each id and part in order; rows without a kind only move the clock."""
+    new = pd.DataFrame() if state.hasTimedOut else _frames(rows)
+    if len(new):
+        new = new[new["kind"].notna()].drop(columns=["slot", "span", "ts", "arrival_ts"], errors="ignore")
+    held = _with_open_rows(state, new)
+    if not len(held):
+        return pd.DataFrame({c: np.empty(0, "int64") for c in ("id", "part", "seq", "kind", "value", time)})
+    return held.astype({"id": "int64", "seq": "int64", time: "int64"}).sort_values(["id", "part", time, "seq"], ignore_index=True)
+
+
 def _next_of(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions that have a later end, with the first such end of each."""
     place = np.searchsorted(ends, starts, side="right")
@@ -58,7 +112,6 @@ def _arrows(first: pd.Series, last: pd.Series) -> np.ndarray:
 # ---------------------------------------------------------------- followed_by
 
 FOLLOWED_OUT = "id long, start_seq long, end_seq long, matched string"
-FOLLOWED_STATE = "seqs array<long>, kinds array<string>, vals array<string>, ts array<long>"
 
 
 def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2 minutes",
@@ -72,45 +125,18 @@ def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2
                 .withWatermark("ts", wait))
 
     def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            seqs, kinds, vals, ts = state.get
-            held = pd.DataFrame({"seq": list(seqs), "kind": list(kinds), "value": list(vals),
-                                 "ts_us": list(ts)})
-        else:
-            held = pd.DataFrame({"seq": [], "kind": [], "value": [], "ts_us": []})
-        if not state.hasTimedOut:
-            new = _frames(rows)
-            if len(new):
-                new = new[new["kind"].isin([start, end])][["seq", "kind", "value", "ts_us"]]
-                held = pd.concat([held, new], ignore_index=True)
-        held = held.astype({"seq": "int64", "ts_us": "int64"}).sort_values(["ts_us", "seq"],
-                                                                          ignore_index=True)
-        wm = state.getCurrentWatermarkMs() * 1000
-        is_start = (held["kind"] == start).to_numpy()
-        is_end = (held["kind"] == end).to_numpy()
-        ts = held["ts_us"].to_numpy()
-        decided = is_start & (ts + bound_us <= wm)
-        first, last = _next_of(np.flatnonzero(decided), np.flatnonzero(is_end))
-        in_time = ts[last] < ts[first] + bound_us
+        held, now = _placed(rows, state, "ts_us"), state.getCurrentWatermarkMs() * 1000
+        ts, is_start = held["ts_us"].to_numpy(), (held["kind"] == start).to_numpy()
+        first, last = _next_of(np.flatnonzero(is_start & (ts + bound_us <= now)), np.flatnonzero(~is_start))
+        in_time = _same_part(held, "id", first, last) & (ts[last] < ts[first] + bound_us)
         first, last = held.iloc[first[in_time]], held.iloc[last[in_time]]
-        pending = is_start & ~decided
-        floor = ts[pending].min() if pending.any() else wm
-        keep = pending | (is_end & (ts >= min(floor, wm)))
-        held = held[keep]
-        if len(held):
-            state.update((held["seq"].tolist(), held["kind"].tolist(), held["value"].tolist(),
-                          held["ts_us"].tolist()))
-            starts = held[held["kind"] == start]["ts_us"]
-            wake = (starts.min() + bound_us) if len(starts) else held["ts_us"].max() + 1
-            state.setTimeoutTimestamp(int(max(wake, wm)) // 1000 + 1)
-        else:
-            state.remove()
+        _keep_open(state, held, "ts_us", bound_us, now)
         if len(first):
-            yield pd.DataFrame({"id": key[0], "start_seq": first["seq"].to_numpy(), "end_seq": last["seq"].to_numpy(),
+            yield pd.DataFrame({"id": first["id"].to_numpy(), "start_seq": first["seq"].to_numpy(), "end_seq": last["seq"].to_numpy(),
                                 "matched": _arrows(first["value"], last["value"])})
 
-    return prepared.groupBy("id", "part").applyInPandasWithState(
-        step, FOLLOWED_OUT, FOLLOWED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _dealt_out(prepared, "id").applyInPandasWithState(
+        step, FOLLOWED_OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # --------------------------------------------------------------------- alarms

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from eventide.streaming.runner import drain, file_stream
-from eventide.streaming.sequences import followed_by_stream, short_trip_stream
+import pytest
+
+from eventide.streaming.runner import drain, file_stream, start
+from eventide.streaming.sequences import SLOTS, alarm_stream, followed_by_stream, short_trip_stream
 from eventide.streaming.sinks import BatchFolderSink
 from eventide.streaming.words import CountWindowSink, normalised_word_totals
 
@@ -179,3 +181,17 @@ def test_alarms_are_raised_when_time_is_up(spark, tmp_path):
     matched = {(r.start_seq, r.end_seq) for r in sink.matches.read(spark).collect()}
     alarms = {(r.start_seq, r.id, r.end_seq, r.decided_at.replace(tzinfo=timezone.utc)) for r in sink.alarms.read(spark).collect()}
     assert matched == {(2, 4), (6, 8), (7, 8)} and alarms == {(1, 7, None, at(5)), (9, 8, None, at(13))}
+
+
+@pytest.mark.parametrize("job", [followed_by_stream])
+def test_many_keys_share_few_states(spark, tmp_path, job):
+    # Made-up starts of 3,000 keys within a minute; none has ended yet.
+    rows = spark.range(3000).selectExpr(
+        "id as seq", "id", "id as ride_id", "if({}, 'S', 'A') as kind".format(str(job is short_trip_stream).lower()), "'v' as value",
+        "timestamp_millis(1772400000000 + id * 20) as ts", "ts as event_time", "ts as arrival_ts")
+    rows.write.parquet(f"{tmp_path}/in/part-0")
+    stream = file_stream(spark, "", rows.schema, pattern=f"{tmp_path}/in/part-*")
+    query = start(job(stream), BatchFolderSink(f"{tmp_path}/out"), f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+    assert query.exception() is None and 0 < max(states) <= 2 * SLOTS

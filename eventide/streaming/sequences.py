@@ -142,7 +142,6 @@ def followed_by_stream(events: DataFrame, bound_ms: int = 5_000, wait: str = "2
 # --------------------------------------------------------------------- alarms
 
 ALARM_OUT = "start_seq long, id long, outcome string, end_seq long, decided_at timestamp"
-ALARM_STATE = "seqs array<long>, kinds array<string>, times array<long>"
 
 
 def alarm_stream(signals: DataFrame, bound_ms: int = 5_000, start: str = "A", end: str = "C") -> DataFrame:
@@ -159,35 +158,23 @@ def alarm_stream(signals: DataFrame, bound_ms: int = 5_000, start: str = "A", en
                 .withWatermark("arrival_ts", "1 millisecond"))  # rows at the watermark itself count as late
 
     def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.DataFrame() if state.hasTimedOut else _frames(rows)
-        held = pd.DataFrame(dict(zip(["seq", "kind", "us"], state.get if state.exists else ([], [], []))))
-        if len(new):
-            held = pd.concat([held, new.loc[new["kind"].notna(), ["seq", "kind", "us"]]], ignore_index=True)
-        held = held.astype({"seq": "int64", "us": "int64"}).sort_values(["us", "seq"], ignore_index=True)
-        now, us = state.getCurrentWatermarkMs() * 1000, held["us"].to_numpy()
-        is_start = (held["kind"] == start).to_numpy()
+        held, now = _placed(rows, state, "us"), state.getCurrentWatermarkMs() * 1000
+        us, is_start = held["us"].to_numpy(), (held["kind"] == start).to_numpy()
         due = np.flatnonzero(is_start & (us + bound_us <= now))
         first, last = _next_of(due, np.flatnonzero(~is_start))
-        end_of = pd.Series(last, first, dtype="int64")[us[last] < us[first] + bound_us]
-        still = is_start & (us + bound_us > now)
-        keep = still | (~is_start & (us + bound_us > now))
-        keep |= ~is_start & (us >= (us[still].min() if still.any() else np.iinfo("int64").max))
-        if keep.any():
-            state.update(tuple(held.loc[keep, c].tolist() for c in ("seq", "kind", "us")))
-            state.setTimeoutTimestamp(int(max(us[keep].min() + bound_us, now)) // 1000 + 1)
-        elif state.exists:
-            state.remove()
+        end_of = pd.Series(last, first, dtype="int64")[_same_part(held, "id", first, last) & (us[last] < us[first] + bound_us)]
+        _keep_open(state, held, "us", bound_us, now)
         if len(due):
             ends = end_of.reindex(due)
             found = ends.notna().to_numpy()
             at = np.where(found, us[ends.fillna(0).astype("int64")], us[due] + bound_us)
             yield pd.DataFrame({
-                "start_seq": held["seq"].to_numpy()[due], "id": key[0], "outcome": np.where(found, "matched", "alarm"),
+                "start_seq": held["seq"].to_numpy()[due], "id": held["id"].to_numpy()[due], "outcome": np.where(found, "matched", "alarm"),
                 "end_seq": pd.array(np.where(found, held["seq"].to_numpy()[ends.fillna(0).astype("int64")], 0), "Int64").copy(),
                 "decided_at": pd.to_datetime(at, unit="us")}).assign(end_seq=lambda d: d["end_seq"].where(found))
 
-    return prepared.groupBy("id", "part").applyInPandasWithState(
-        step, ALARM_OUT, ALARM_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _dealt_out(prepared, "id").applyInPandasWithState(
+        step, ALARM_OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 class AlarmSink:

@@ -193,7 +193,6 @@ class AlarmSink:
 # ---------------------------------------------------------------- short trips
 
 TRIP_OUT = "ride_id long, start_seq long, end_seq long, label string"
-TRIP_STATE = "seq long, event_us long, arrival_us long"
 
 
 def short_trip_stream(marks: DataFrame, arrival_bound_ms: int = 5_000,
@@ -213,37 +212,29 @@ def short_trip_stream(marks: DataFrame, arrival_bound_ms: int = 5_000,
                 .withWatermark("arrival_ts", wait))
 
     def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        new = _frames(rows)
-        if not len(new):
+        new = pd.DataFrame() if state.hasTimedOut else _frames(rows)
+        if len(new):
+            # Only a part's own starts count; rows of the next part can end them.
+            new = new.assign(open=(new["kind"] == "S") & (new["copy"] == 0), new=True, event_us=new["event_us"].astype("float"))
+            new = new[["ride_id", "part", "new", "arrival_us", "seq", "kind", "event_us", "open"]]
+        marks = _with_open_rows(state, new)
+        if not len(marks):
             return
-        new = new.sort_values(["arrival_us", "seq"], ignore_index=True)
-        # Only a part's own starts count; rows of the next part can end them.
-        new["open"] = (new["kind"] == "S") & (new["copy"] == 0)
-        if state.exists:
-            seq, event, arrival = state.get
-            before = pd.DataFrame({"seq": [seq], "event_us": [event], "arrival_us": [arrival], "kind": ["S"], "open": [True]})
-            new = pd.concat([before, new[before.columns]], ignore_index=True)
-        first, then = new.iloc[:-1].reset_index(drop=True), new.iloc[1:].reset_index(drop=True)
-        took = then["event_us"].astype("float") - first["event_us"].astype("float")
-        minutes = np.trunc(took / 60_000_000)
+        marks = marks.sort_values(["ride_id", "part", "new", "arrival_us", "seq"], ignore_index=True)
+        at = np.arange(len(marks) - 1)
+        at = at[_same_part(marks, "ride_id", at, at + 1)]
+        first, then = marks.iloc[at].reset_index(drop=True), marks.iloc[at + 1].reset_index(drop=True)
+        latest = marks.drop(index=at)
+        minutes = np.trunc((then["event_us"] - first["event_us"]) / 60_000_000)
         found = (first["open"] & (then["kind"] == "E") & (then["arrival_us"] < first["arrival_us"] + bound_us)
                  & (minutes < short_minutes))  # false where a time is missing
-        last = new.iloc[-1]
-        if last["open"]:
-            event = None if pd.isna(last["event_us"]) else int(last["event_us"])
-            state.update((int(last["seq"]), event, int(last["arrival_us"])))
-            state.setTimeoutTimestamp(int((last["arrival_us"] + bound_us) // 1000) + 1)
-        elif state.exists:
-            state.remove()
+        _keep_open(state, latest[latest["open"]].assign(new=False), "arrival_us", bound_us, state.getCurrentWatermarkMs() * 1000)
         if found.any():
-            yield pd.DataFrame({"ride_id": key[0], "start_seq": first["seq"][found], "end_seq": then["seq"][found],
+            yield pd.DataFrame({"ride_id": first["ride_id"][found], "start_seq": first["seq"][found], "end_seq": then["seq"][found],
                                 "label": "short " + minutes[found].astype("int64").astype(str)})
 
-    return prepared.groupBy("ride_id", "part").applyInPandasWithState(
-        step, TRIP_OUT, TRIP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _dealt_out(prepared, "ride_id").applyInPandasWithState(
+        step, TRIP_OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # ------------------------------------------------------- arrival-order pairs

@@ -183,7 +183,7 @@ def test_alarms_are_raised_when_time_is_up(spark, tmp_path):
     assert matched == {(2, 4), (6, 8), (7, 8)} and alarms == {(1, 7, None, at(5)), (9, 8, None, at(13))}
 
 
-@pytest.mark.parametrize("job", [followed_by_stream, alarm_stream])
+@pytest.mark.parametrize("job", [followed_by_stream, alarm_stream, short_trip_stream])
 def test_many_keys_share_few_states(spark, tmp_path, job):
     # Made-up starts of 3,000 keys within a minute; none has ended yet.
     rows = spark.range(3000).selectExpr(

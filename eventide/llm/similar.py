@@ -4,17 +4,23 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 ``threshold``. Documents meet in tiles: of a set's shingles, the
 ``KEYS`` with the smallest hashes name its tiles, and a size band keeps sets
 apart whose sizes alone rule out a link. Two sets at the threshold share
-about three quarters of those keys, and fewer than ``LEAST_KEYS`` with a
-probability below 1e-9; a set that shares fewer with all others together has no
-link. In a tile, hashed
+about three quarters of those keys, and fewer than four with a probability
+below 1e-9; so each set leaves out the three that most other sets have, such as
+those of a line that many texts repeat. In a tile, hashed
 bitmaps bound the overlap from above, and pairs that pass are intersected
-exactly. Tiles are of bounded size: larger groups are split into chunks, and
-each pair of chunks is a tile.
+exactly.
 
 Documents with equal sets are joined first, then each document is compared in
 one tile with its whole text, then one document per part of a group, and only documents of groups that are still in
 several parts are compared in all their tiles. Only links of a spanning
 forest leave a tile, so large groups of copies give no pairs.
+
+Near copies of one text share most keys, whether they link or not. Where many of
+them stay in several parts, they meet by their rarest shingles instead: two linked
+sets have one in common before either has gone through more shingles than it may
+have alone. A copy with too many changes to link has only its changes there, and
+no longer meets all the others. Groups that are large even so are split into
+chunks, and each pair of chunks is a tile.
 """
 
 from __future__ import annotations
@@ -24,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import WordHashes, mixed, sorted_groups, texts_of, window_hashes
@@ -34,9 +40,9 @@ from eventide.tables import read_table
 SHINGLE = 5
 THRESHOLD = 0.75
 KEYS = 24
-LEAST_KEYS = 4
-SMALL_SET = 32
 TILE_ROWS = 500
+ID_SLOTS = 1 << 20
+MOST_COMMON = 1 << 18
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -152,6 +158,105 @@ def _promising(t: float):
     return find
 
 
+def least_keys(t: float) -> int:
+    """How many keys two sets at the threshold share at least, but for a probability below 1e-9."""
+    fewer = 0.0
+    for n in range(KEYS):
+        fewer += math.comb(KEYS, n) * t ** n * (1 - t) ** (KEYS - n)
+        if fewer > 1e-9:
+            return max(n, 1)
+    return KEYS
+
+
+def _repeated(size: int):
+    """Texts to the shingles that several of a few hundred neighbours have."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = _shingler(size)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TILE_ROWS):
+                sets = [shingles(t) for t in texts_of(batch.column(0).slice(start, TILE_ROWS))]
+                found, rows = np.unique(np.concatenate(sets), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found[rows > 1].view(np.int64)), pa.array(rows[rows > 1])],
+                                                 names=["shingle", "rows"])
+
+    return count
+
+
+def _rarest(size: int, t: float, common: np.ndarray, rows: np.ndarray):
+    """Texts to their rarest shingles, as many as a set may have alone and one more, with their places in that order.
+
+    ``common`` has the sorted hashes of common shingles and ``rows`` their
+    counts. Any counts give the same links: they only keep groups small.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = _shingler(size)
+        for batch in batches:
+            for row, text in enumerate(texts_of(batch.column(2))):
+                s = shingles(text)
+                if not len(s):
+                    continue
+                count = np.zeros(len(s), np.int64)
+                if len(common):
+                    at = np.searchsorted(common, s).clip(max=len(common) - 1)
+                    count = np.where(common[at] == s, rows[at], 0)
+                keys = s[np.lexsort((s, count))][:len(s) - math.ceil(t * len(s) - 1e-6) + 1]
+                yield pa.RecordBatch.from_arrays([
+                    *(pa.repeat(batch.column(c)[row], len(keys)) for c in (0, 1)), pa.repeat(pa.scalar(len(s), pa.int64()), len(keys)),
+                    pa.array(keys.view(np.int64)), pa.array(np.arange(len(keys)))], names=["id", "label", "n", "key", "at"])
+
+    return find
+
+
+def _by_rarest(crowd: DataFrame, size: int, t: float, folder: str) -> DataFrame:
+    """Groups (``key``, ``band``) in which all linked texts of ``crowd`` meet, by their rarest shingles.
+
+    A band holds the sets of about one size, and larger ones that may link to
+    them, marked ``low``. A row stays out where what follows its shingle is too
+    little for a link.
+    """
+    common = (crowd.select("text").mapInArrow(_repeated(size), "shingle long, rows long").groupBy("shingle")
+              .agg(F.sum("rows").alias("rows")).where(F.col("rows") > TILE_ROWS).limit(MOST_COMMON).toPandas())
+    hashes, rows = common["shingle"].to_numpy(np.int64).view(np.uint64), common["rows"].to_numpy(np.int64)
+    order = np.argsort(hashes)
+    crowd.select("id", "label", "text").mapInArrow(
+        _rarest(size, t, hashes[order], rows[order]), "id long, label long, n long, key long, at long") \
+        .write.parquet(f"{folder}/rarest")
+    rarest = crowd.sparkSession.read.parquet(f"{folder}/rarest").withColumn("own", F.floor(F.log("n") * 20))
+    share = t / (1 + t)  # of both sizes together, the least overlap of a link
+    left = F.col("n") - F.col("at") + 1e-6
+    smaller = left >= 2 * share * F.col("n")  # may be the smaller set of a link that begins here
+    bands = rarest.where(smaller).groupBy("key", F.col("own").alias("band")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    return (rarest.join(bands, "key")
+            .where((F.col("own") >= F.col("band")) & (F.col("most") + 1e-6 >= t * F.col("n")) & (left >= share * (F.col("n") + F.col("least"))))
+            .select("id", "label", "key", "band", ((F.col("own") > F.col("band")) | ~smaller).alias("low")))
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Rows of groups (``key``, ``band``) with several labels, the group's size and its most common label.
+
+    Two rows marked ``low`` need no comparison.
+    """
+    sizes = rows.groupBy("key", "band", "label").agg(F.count("*").alias("rows"), F.min("low").alias("low"))
+    groups = sizes.groupBy("key", "band").agg(
+        F.sum("rows").alias("rows"), F.max(F.struct("rows", "label")).alias("main"), F.count("*").alias("labels"),
+        F.min("low").alias("only_low")).where("labels > 1 and not only_low").drop("labels", "only_low")
+    return rows.join(groups, ["key", "band"])
+
+
+def _chunk_pairs(rows: DataFrame) -> DataFrame:
+    """Tiles for groups of any size; rows with a group's most common label aren't compared with each other."""
+    is_main = (F.col("rows") > TILE_ROWS) & (F.col("label") == F.col("main.label"))
+    main_rows = F.when(F.col("rows") > TILE_ROWS, F.col("main.rows")).otherwise(0)
+    tiled = rows.withColumns({
+        "is_main": is_main, "mains": F.ceil(main_rows / TILE_ROWS).cast("int"),
+        "others": F.ceil((F.col("rows") - main_rows) / TILE_ROWS).cast("int")}).withColumns({
+            "here": F.when(F.col("is_main"), F.pmod("id", "mains")).otherwise(F.col("mains") + F.pmod("id", "others")),
+            "other": F.explode(F.sequence(F.when(F.col("is_main"), F.col("mains")).otherwise(0), F.col("mains") + F.col("others") - 1))})
+    here, other = F.col("here"), F.col("other")
+    return tiled.select("id", "label", "low", F.when(here == other, -1).otherwise(here).alias("part"),
+                        _tile(F.col("key"), F.col("band"), F.least(here, other), F.greatest(here, other)))
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile")
 
@@ -201,15 +306,15 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     postings = kept.select("id", "n", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("m"), F.min("id").alias("pivot")).where("m > 1")
-    postings.join(shared, "key").write.parquet(f"{folder}/postings")
+    least = F.least(F.lit(least_keys(threshold)), F.ceil(F.col("n") * threshold - 1e-6))
+    (postings.join(shared, "key").withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("m"), "key")))
+     .where(F.col("place") >= least).drop("place").write.parquet(f"{folder}/postings"))
     postings = spark.read.parquet(f"{folder}/postings")
 
     # One tile per document, that of its smallest shared key. The group's first
     # document is in every chunk, so that the chunks of a group of copies join up.
     chunks = F.ceil(F.col("m") / TILE_ROWS).cast("int")
-    own = (postings.groupBy("id").agg(F.min(F.struct("key", "m", "pivot")).alias("g"), F.count("*").alias("keys"),
-                                      F.first("n").alias("n"))
-           .where((F.col("keys") >= LEAST_KEYS) | (F.col("n") < SMALL_SET)).select("id", "g.*"))
+    own = postings.groupBy("id").agg(F.min(F.struct("key", "m", "pivot")).alias("g")).select("id", "g.*")
     placed = own.select("id", _tile(F.col("key"), F.pmod("id", chunks)))
     pivots = own.select(F.col("pivot").alias("id"), "key", "m").distinct().select(
         "id", "key", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("c")).select("id", _tile(F.col("key"), F.col("c")))
@@ -219,8 +324,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = spark.read.parquet(f"{folder}/links")
 
     labels = links.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("label"))
-    labelled = (postings.join(own.select("id"), "id").join(labels, "id", "left")
-                .withColumn("label", F.coalesce("label", "id")))
+    labelled = postings.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
     # Groups of copies may have come apart into a few large labels: one document
     # of each is compared with those of the others.
@@ -238,21 +342,18 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     band = F.floor(F.log("n") / F.lit(math.log(1 / threshold) + 1e-9))
     banded = labelled.withColumn("low", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
         "band", band + F.col("low").cast("int"))
-    # Rows with a group's most common label need no comparison with each other, nor do two rows of the lower band.
-    sizes = banded.groupBy("key", "band", "label").agg(F.count("*").alias("rows"), F.min("low").alias("low"))
-    mixed_groups = sizes.groupBy("key", "band").agg(
-        F.sum("rows").alias("rows"), F.max(F.struct("rows", "label")).alias("main"), F.count("*").alias("labels"),
-        F.min("low").alias("only_low")).where("labels > 1 and not only_low").drop("labels", "only_low")
-    is_main = (F.col("rows") > TILE_ROWS) & (F.col("label") == F.col("main.label"))
-    main_rows = F.when(F.col("rows") > TILE_ROWS, F.col("main.rows")).otherwise(0)
-    tiled = banded.join(mixed_groups, ["key", "band"]).withColumns({
-        "is_main": is_main, "mains": F.ceil(main_rows / TILE_ROWS).cast("int"),
-        "others": F.ceil((F.col("rows") - main_rows) / TILE_ROWS).cast("int")}).withColumns({
-            "here": F.when(F.col("is_main"), F.pmod("id", "mains")).otherwise(F.col("mains") + F.pmod("id", "others")),
-            "other": F.explode(F.sequence(F.when(F.col("is_main"), F.col("mains")).otherwise(0), F.col("mains") + F.col("others") - 1))})
-    here, other = F.col("here"), F.col("other")
-    tiled = tiled.select("id", "label", "low", F.when(here == other, -1).otherwise(here).alias("part"),
-                         _tile(F.col("key"), F.col("band"), F.least(here, other), F.greatest(here, other)))
+    parted = _in_parts(banded)
+    few = parted.where(F.col("rows") <= TILE_ROWS).select("id", "label", "low", F.lit(-1).alias("part"), _tile(F.col("key"), F.col("band")))
+
+    # Only texts with an id in one of the slots are shuffled.
+    parted.where(F.col("rows") > TILE_ROWS).select("id", "label").distinct().write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
+    slots = crowded.select(slot.alias("slot")).distinct()
+    docs.join(F.broadcast(slots), slot == F.col("slot"), "left_semi").join(crowded, "id").write.parquet(f"{folder}/crowd")
+    many = _chunk_pairs(_in_parts(_by_rarest(spark.read.parquet(f"{folder}/crowd"), shingle, threshold, folder)))
+
+    tiled = few.union(many)
     hits = _by_tile(tiled.join(kept.select("id", "n", "bits"), "id").select("tile", "id", "label", "low", "part", "n", "bits")) \
         .mapInArrow(_promising(threshold), "tile long, id long, label long")
     more = _by_tile(hits.join(docs, "id")).mapInArrow(_link(shingle, threshold), "u long, v long")

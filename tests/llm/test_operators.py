@@ -230,6 +230,45 @@ def test_a_large_group_of_near_copies_that_dont_all_link(spark):
     assert 50 < len({*label.tolist()}) and got == dict(enumerate(label.tolist()))
 
 
+def test_near_copies_with_too_many_changes_dont_meet_all_others(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = []
+    for i in range(600):  # even ones all link; odd ones share most of their text with them, but link with nothing
+        words = [f"b{k}" for k in range(150)]
+        for k in rng.sample(range(5, 145, 5), rng.choice([1, 2]) if i % 2 == 0 else 8):
+            words[k] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    compared, by_tile = [], similar._by_tile
+
+    def counted(tiles):
+        compared.append(tiles.count())
+        return by_tile(tiles)
+
+    monkeypatch.setattr(similar, "TILE_ROWS", 20)
+    monkeypatch.setattr(similar, "_by_tile", counted)
+    got = {r.doc_id: r.component_id for r in similar.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i if i % 2 else 0 for i in range(600)}
+    assert max(compared) <= 2 * similar.KEYS * len(rows)
+
+
+def test_crowded_copies_of_all_lengths_keep_their_links(spark, monkeypatch):
+    rng = random.Random(10)
+    texts = []
+    for _ in range(400):  # cut and shortened copies, many with the same changes
+        start, end = rng.choice([0, 0, 10, 30]), rng.randint(90, 160)
+        gone = {*rng.sample(range(160), rng.choice([0, 2, 4, 6, 9]))}
+        texts.append(" ".join(f"b{k}" for k in range(start, end) if k not in gone))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    linked = np.array([[100 * len(a & b) >= 75 * len(a | b) for b in sets] for a in sets])
+    label = np.arange(len(sets))
+    while (new := np.where(linked, label, len(sets)).min(1)).tolist() != label.tolist():
+        label = new
+    monkeypatch.setattr(similar, "TILE_ROWS", 20)
+    got = {r.doc_id: r.component_id for r in similar.link_similar(
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert 20 < len({*label.tolist()}) and got == dict(enumerate(label.tolist()))
+
+
 def test_fingerprints_hardly_change_with_a_few_words_at_any_length(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(5, 13))) for _ in range(2400)]
